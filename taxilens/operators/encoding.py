@@ -28,8 +28,15 @@ def value_counts(df: DataFrame, columns, keep_nulls: bool = False) -> DataFrame:
 def fit_vocabularies(df: DataFrame, columns, max_values: int | None = None) -> dict[str, list[str]]:
     """Sorted distinct non-null values per column, for encodings whose output
     columns depend on the data. Refuses vocabularies above `max_values`."""
-    limit = vocabulary_max_values(df.sparkSession) if max_values is None else max_values
-    rows = value_counts(df, columns).select("column_name", "value").limit(limit + 1).collect()
+    return vocabularies_from_counts(value_counts(df, columns), columns, max_values)
+
+
+def vocabularies_from_counts(counts: DataFrame, columns, max_values: int | None = None) -> dict[str, list[str]]:
+    """`fit_vocabularies` from an existing `value_counts` table, so one
+    aggregation can serve several encodings."""
+    limit = vocabulary_max_values(counts.sparkSession) if max_values is None else max_values
+    rows = counts.filter(F.col("column_name").isin(*columns) & F.col("value").isNotNull()) \
+        .select("column_name", "value").limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"vocabulary of {list(columns)} exceeds {limit} values; "
                          f"declare the vocabulary or raise {limit}")
@@ -63,7 +70,13 @@ def sorted_codes(df: DataFrame, columns) -> DataFrame:
     """(column_name, original_value, imputed_value): each distinct non-null
     value of each column with its 0-based position in ascending code-point
     order, fitted per column. The window runs over distinct values only."""
-    distinct = value_counts(df, columns).select("column_name", "value")
+    return sorted_codes_from_counts(value_counts(df, columns), columns)
+
+
+def sorted_codes_from_counts(counts: DataFrame, columns) -> DataFrame:
+    """`sorted_codes` from an existing `value_counts` table."""
+    distinct = counts.filter(F.col("column_name").isin(*columns) & F.col("value").isNotNull()) \
+        .select("column_name", "value")
     w = Window.partitionBy("column_name").orderBy(F.col("value").asc())
     return distinct.select("column_name", F.col("value").alias("original_value"),
                            (F.row_number().over(w) - 1).cast("int").alias("imputed_value"))

@@ -46,3 +46,32 @@ def top_groups(grouped: DataFrame, metric: str, keys, k: int, descending: bool =
 def extreme_group(grouped: DataFrame, metric: str, keys, descending: bool = True) -> DataFrame:
     """The single highest (or lowest) group."""
     return top_groups(grouped, metric, keys, 1, descending)
+
+
+def gap_free_index(df: DataFrame, order, name: str = "index") -> DataFrame:
+    """Adds `name` = 0..n-1 without gaps, following `order` (ascending).
+
+    The rows are range-partitioned and sorted by `order`, then written to the
+    reliable checkpoint folder so that partition contents are fixed. One
+    small job counts rows per partition; the index is the partition's offset
+    plus the row's position inside it. No step gathers rows in one task.
+    """
+    from taxilens import config
+
+    spark = df.sparkSession
+    config.checkpoint_dir(spark)
+    order = [order] if isinstance(order, (str, Column)) else list(order)
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.select("*", F.spark_partition_id().alias("__pid"),
+                            F.monotonically_increasing_id().alias("__mid"))
+    counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n")).collect()
+    offsets, running = [], 0
+    for row in sorted(counts, key=lambda r: r["__pid"]):
+        offsets.append((row["__pid"], running))
+        running += row["__n"]
+    table = spark.createDataFrame(offsets or [(0, 0)], "__pid int, __offset bigint")
+    # monotonically_increasing_id puts the partition id in the upper 31 bits;
+    # the offsets table has one row per partition, so it is broadcast.
+    position = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
+    return tagged.join(F.broadcast(table), "__pid", "inner") \
+        .select((F.col("__offset") + position).cast("bigint").alias(name), *ordered.columns)

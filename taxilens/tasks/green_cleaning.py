@@ -336,7 +336,7 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 RESOLVE_LOCATIONS_SQL = f"""
 WITH {_GAZETTEER_SQL},
 v AS (SELECT pu_location AS location FROM green_trips UNION SELECT do_location FROM green_trips)
-SELECT location, latitude, longitude FROM v JOIN g ON v.location = g.Location
+SELECT v.location, latitude, longitude FROM v JOIN g ON v.location = g.Location
 """
 
 COORDINATE_COLUMNS = {"pu_location": "pu_coordinates", "do_location": "do_coordinates"}
@@ -354,7 +354,7 @@ def coordinates_with_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
                                  for c in COORDINATE_COLUMNS.values()})
 
 
-_ENRICHED_SQL = f"""
+GREEN_ENRICH_COORDINATES_SQL = f"""
 WITH {_GAZETTEER_SQL}
 SELECT t.*, CASE WHEN gp.Location IS NULL THEN NULL ELSE {{'latitude': gp.latitude, 'longitude': gp.longitude}} END
   AS pu_coordinates,
@@ -366,7 +366,7 @@ FROM green_trips t LEFT JOIN g gp ON t.pu_location = gp.Location LEFT JOIN g gd
 COORDINATES_WITH_SENTINEL_SQL = f"""
 SELECT * REPLACE (coalesce(pu_coordinates, {{'latitude': -1.0::DOUBLE, 'longitude': -1.0::DOUBLE}}) AS pu_coordinates,
                   coalesce(do_coordinates, {{'latitude': -1.0::DOUBLE, 'longitude': -1.0::DOUBLE}}) AS do_coordinates)
-FROM ({_ENRICHED_SQL})
+FROM ({GREEN_ENRICH_COORDINATES_SQL})
 """
 
 
@@ -379,3 +379,14 @@ DUPLICATE_REPORT_SQL = f"""
 SELECT {_COLS}, CAST(count(*) - 1 AS BIGINT) AS extra_copies FROM green_trips
 GROUP BY ALL HAVING count(*) > 1
 """
+
+
+def treat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outlier stage of the green job on its own, over typed green trips
+    (rows with unreadable times are set aside first): deletions, fence
+    replacements fitted on the rows that reach them, toll cap, totals."""
+    from taxilens.plans.green_clean import GreenFit
+    from taxilens.plans.green_clean import treat_outliers as outlier_stage
+    from taxilens.plans.green_ingest import type_green
+
+    return outlier_stage(type_green(read_green_raw(spark, data_dir)), GreenFit())

@@ -15,5 +15,10 @@ def row_sum(columns) -> Column:
 
 
 def money_label(amount: Column) -> Column:
-    """'$' and the amount with exactly two decimals, e.g. '$5.76'."""
-    return F.format_string("$%.2f", amount)
+    """'$' and the amount rounded to the nearest cent, e.g. '$5.76'.
+
+    The amount is first snapped to 9 decimals, so a mean that should be a
+    half cent but carries summation noise (2.35499999... or 2.35500...01)
+    always rounds half up, to '$2.36', whatever the order of summation.
+    """
+    return F.format_string("$%.2f", F.round(F.round(amount, 9), 2))

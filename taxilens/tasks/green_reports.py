@@ -261,7 +261,7 @@ WITH top AS (
 z AS (SELECT Location, Latitude, Longitude, row_number() OVER () AS rn FROM zones),
 g AS (SELECT Location, arg_max(Latitude, rn) AS latitude, arg_max(Longitude, rn) AS longitude
       FROM z GROUP BY Location)
-SELECT do_location, mean_tolls, latitude, longitude, printf('$%.2f', mean_tolls) AS label
+SELECT do_location, mean_tolls, latitude, longitude, printf('$%.2f', round(round(mean_tolls, 9)::DECIMAL(38, 9), 2)) AS label
 FROM top JOIN g ON top.do_location = g.Location
 """
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxilens import config, schemas
 from taxilens.plans.green_ingest import quarantined_green, type_green
@@ -41,13 +42,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batches written under `path`, without the batch column."""
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batches written under `path` (none yet is an empty table), without
+    the batch column."""
     from taxilens.sources.fs import path_exists
 
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
 
 
 def _run(query) -> None:
@@ -57,9 +60,10 @@ def _run(query) -> None:
 
 
 def run_green_ingest(spark: SparkSession, source: str, typed_out: str, quarantine_out: str,
-                     checkpoint: str, trigger: dict | None = None) -> None:
+                     checkpoint: str, trigger: dict | None = None,
+                     max_files_per_trigger: int | None = None) -> None:
     """Streams raw green files into the typed table and the quarantine."""
-    raw = stream_reader(spark, source, schemas.GREEN_RAW_SCHEMA)
+    raw = stream_reader(spark, source, schemas.GREEN_RAW_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(type_green(batch), typed_out, batch_id)
@@ -71,9 +75,9 @@ def run_green_ingest(spark: SparkSession, source: str, typed_out: str, quarantin
 
 
 def run_yellow_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     trigger: dict | None = None) -> None:
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Streams yellow files into `out`, appending only keys not seen before."""
-    trips = stream_reader(spark, source, schemas.YELLOW_SCHEMA)
+    trips = stream_reader(spark, source, schemas.YELLOW_SCHEMA, max_files_per_trigger)
     first = trips.dropDuplicates(list(schemas.YELLOW_TRIP_KEY))
     query = first.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint).option("path", out) \
@@ -89,9 +93,11 @@ def zone_hour_counts_stream(trips: DataFrame) -> DataFrame:
 
 
 def run_zone_hour_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         trigger: dict | None = None) -> None:
+                         trigger: dict | None = None,
+                         max_files_per_trigger: int | None = None) -> None:
     """Streams yellow files and writes each batch's changed counts."""
-    counts = zone_hour_counts_stream(stream_reader(spark, source, schemas.YELLOW_SCHEMA))
+    counts = zone_hour_counts_stream(stream_reader(spark, source, schemas.YELLOW_SCHEMA,
+                                                   max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
@@ -119,8 +125,7 @@ def stream_green_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     out, checkpoint = stream_locations(spark, data_dir, "green_ingest")
     typed_out, quarantine_out = f"{out}/typed", f"{out}/quarantine"
     run_green_ingest(spark, table_path(data_dir, GREEN_TRIPS), typed_out, quarantine_out, checkpoint)
-    return read_batches(spark, typed_out, type_green(spark.createDataFrame([], schemas.GREEN_RAW_SCHEMA))
-                        .schema)
+    return read_batches(spark, typed_out, schemas.GREEN_TYPED_SCHEMA)
 
 
 def stream_yellow_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,17 +69,16 @@ def one_hot(df: DataFrame, vocabularies: dict[str, list[str]]) -> DataFrame:
 def sorted_codes(df: DataFrame, columns) -> DataFrame:
     """(column_name, original_value, imputed_value): each distinct non-null
     value of each column with its 0-based position in ascending code-point
-    order, fitted per column. The window runs over distinct values only."""
+    order, fitted per column. Ranking runs over distinct values only."""
     return sorted_codes_from_counts(value_counts(df, columns), columns)
 
 
 def sorted_codes_from_counts(counts: DataFrame, columns) -> DataFrame:
     """`sorted_codes` from an existing `value_counts` table."""
     distinct = counts.filter(F.col("column_name").isin(*columns) & F.col("value").isNotNull()) \
-        .select("column_name", "value")
-    w = Window.partitionBy("column_name").orderBy(F.col("value").asc())
-    return distinct.select("column_name", F.col("value").alias("original_value"),
-                           (F.row_number().over(w) - 1).cast("int").alias("imputed_value"))
+        .select("column_name", F.col("value").alias("original_value"))
+    ranked = rank_within_column(distinct, [F.col("original_value").asc()], "imputed_value")
+    return ranked.select("column_name", "original_value", F.col("imputed_value").cast("int"))
 
 
 def frequency_codes(df: DataFrame, columns) -> DataFrame:
@@ -87,10 +86,31 @@ def frequency_codes(df: DataFrame, columns) -> DataFrame:
     count, ties by ascending text, from 0.0; a null value, when present,
     gets the number of distinct non-null values."""
     counts = value_counts(df, columns, keep_nulls=True)
-    w = Window.partitionBy("column_name").orderBy(
-        F.col("value").isNull().asc(), F.col("trip_count").desc(), F.col("value").asc())
-    return counts.select("column_name", "value",
-                         (F.row_number().over(w) - 1).cast("double").alias("code"), "trip_count")
+    order = [F.col("value").isNull().asc(), F.col("trip_count").desc(), F.col("value").asc()]
+    ranked = rank_within_column(counts, order, "code")
+    return ranked.select("column_name", "value", F.col("code").cast("double"), "trip_count")
+
+
+def rank_within_column(table: DataFrame, order, name: str, window_max_rows: int | None = None) -> DataFrame:
+    """Adds `name` = 0-based position of each row within its `column_name`,
+    following `order`.
+
+    A vocabulary table is small as a rule, and then one window per column
+    ranks it. When the table is larger than `window_max_rows` (the
+    vocabulary bound), no column may be ranked in a single task: the rows
+    get a global gap-free index by (column_name, order) instead, and each
+    column's first index is subtracted.
+    """
+    from taxilens.operators.rows import gap_free_index
+
+    limit = vocabulary_max_values(table.sparkSession) if window_max_rows is None else window_max_rows
+    if table.limit(limit + 1).count() <= limit:
+        w = Window.partitionBy("column_name").orderBy(*order)
+        return table.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
+    indexed = gap_free_index(table, [F.col("column_name").asc()] + list(order), "__g")
+    starts = indexed.groupBy("column_name").agg(F.min("__g").alias("__start"))
+    return indexed.join(F.broadcast(starts), "column_name") \
+        .withColumn(name, F.col("__g") - F.col("__start")).drop("__g", "__start")
 
 
 def apply_codes(df: DataFrame, codes: DataFrame, column: str, output: str,

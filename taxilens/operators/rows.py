@@ -61,7 +61,10 @@ def gap_free_index(df: DataFrame, order, name: str = "index") -> DataFrame:
     spark = df.sparkSession
     config.checkpoint_dir(spark)
     order = [order] if isinstance(order, (str, Column)) else list(order)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    # A last key unique per row lets range partitioning split runs of equal
+    # sort keys, so many equal rows never land in one partition.
+    ordered = df.withColumn("__tie", F.monotonically_increasing_id()) \
+        .orderBy(*order, "__tie").drop("__tie").checkpoint(eager=True)
     tagged = ordered.select("*", F.spark_partition_id().alias("__pid"),
                             F.monotonically_increasing_id().alias("__mid"))
     counts = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n")).collect()

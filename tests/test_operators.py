@@ -319,3 +319,21 @@ def test_skewness_matches_bias_adjusted_formula(spark):
     m3 = sum((v - mean) ** 3 for v in values) / n
     expected = (n * (n - 1)) ** 0.5 / (n - 2) * m3 / m2 ** 1.5
     assert profiling.skewness_report(df, ["x"]).first()["skewness"] == pytest.approx(expected)
+
+
+def test_rank_within_column_large_path_matches_window(spark):
+    rows = [("a", f"v{i:03d}", i % 4) for i in range(60)] + [("b", f"w{i:02d}", 1) for i in range(25)]
+    table = spark.createDataFrame(rows, "column_name string, value string, n int")
+    order = [F.col("n").desc(), F.col("value").asc()]
+    small = encoding.rank_within_column(table, order, "r", window_max_rows=1000).collect()
+    large = encoding.rank_within_column(table.repartition(5), order, "r", window_max_rows=10).collect()
+    key = lambda r: (r["column_name"], r["value"])
+    assert sorted((key(r), r["r"]) for r in small) == sorted((key(r), r["r"]) for r in large)
+
+
+def test_gap_free_index_with_repeated_sort_keys(spark):
+    df = spark.range(0, 300).select((F.col("id") % 3).alias("k"), F.col("id")).repartition(4)
+    rows = gap_free_index(df, "k").collect()
+    assert sorted(r["index"] for r in rows) == list(range(300))
+    by_key = sorted(rows, key=lambda r: r["index"])
+    assert [r["k"] for r in by_key] == sorted(r["k"] for r in rows)

@@ -19,12 +19,18 @@ def latest_coordinates(zones: DataFrame, order: str, location: str = "Location",
 def add_coordinates(df: DataFrame, gazetteer: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Adds a coordinate struct per zone column ({zone column: output column})
     by exact text match; misses and null zones give null. The row count never
-    changes, since the gazetteer has one row per location."""
+    changes, since the gazetteer has one row per location.
+
+    Every lookup joins the same broadcast side, so the gazetteer is built
+    and broadcast once and reused by the later joins.
+    """
     table = bounded_broadcast(gazetteer.select("location", "coordinates"))
     out = df
-    for zone_col, out_col in columns.items():
-        side = table.select(F.col("location").alias("__loc"), F.col("coordinates").alias(out_col))
-        out = out.join(side, F.col(zone_col) == F.col("__loc"), "left").drop("__loc")
+    for i, (zone_col, out_col) in enumerate(columns.items()):
+        side = table.alias(f"__g{i}")
+        kept = [out[c] for c in out.columns]
+        out = out.join(side, out[zone_col] == F.col(f"__g{i}.location"), "left") \
+            .select(*kept, F.col(f"__g{i}.coordinates").alias(out_col))
     return out
 
 

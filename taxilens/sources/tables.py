@@ -90,7 +90,10 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
     schema = schema or schemas.GREEN_RAW_SCHEMA
     raw = spark.read.option("header", True).option("escape", '"').csv(path)
     if keep_order:
+        # Splits of one file may be read by tasks in any order, so the order
+        # is (file, split start, position within the read), not the id alone.
         raw = raw.select("*", F.col("_metadata.file_path").alias("__file"),
+                         F.col("_metadata.file_block_start").alias("__block"),
                          F.monotonically_increasing_id().alias("__row"))
     raw = normalize_names(raw)
     present = set(raw.columns)
@@ -103,7 +106,7 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
             value = F.lit(None).cast(field.dataType)
         columns.append(value.alias(field.name))
     if keep_order:
-        columns.append(F.struct(F.col("__file").alias("file"),
+        columns.append(F.struct(F.col("__file").alias("file"), F.col("__block").alias("block"),
                                 F.col("__row").alias("row")).alias(INPUT_ORDER))
     return raw.select(*columns)
 

@@ -337,3 +337,20 @@ def test_gap_free_index_with_repeated_sort_keys(spark):
     assert sorted(r["index"] for r in rows) == list(range(300))
     by_key = sorted(rows, key=lambda r: r["index"])
     assert [r["k"] for r in by_key] == sorted(r["k"] for r in rows)
+
+
+def test_csv_reader_nulls_quotes_and_order(spark, tmp_path):
+    from taxilens.sources.tables import INPUT_ORDER, read_trips_csv
+
+    path = tmp_path / "trips.csv"
+    # A made-up export: a quoted zone with a comma, pandas-style missing tokens.
+    path.write_text("Vendor,PU Location,Passenger Count,Payment Type\n"
+                    'A,"Queens,Hollis",1,Cash\n'
+                    "B,NA,nan,N/A\n"
+                    "C,Bronx,x,\n")
+    schema = "vendor string, pu_location string, passenger_count double, payment_type string"
+    from pyspark.sql.types import _parse_datatype_string
+    df = read_trips_csv(spark, str(path), _parse_datatype_string(schema), keep_order=True)
+    rows = df.orderBy(INPUT_ORDER).collect()
+    assert [(r["vendor"], r["pu_location"], r["passenger_count"], r["payment_type"]) for r in rows] == [
+        ("A", "Queens,Hollis", 1.0, "Cash"), ("B", None, None, None), ("C", "Bronx", None, None)]

@@ -18,3 +18,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
+
+
+def exclude_rows(df: DataFrame, flagged: DataFrame, keys) -> DataFrame:
+    """Rows of `df` whose key does not occur in `flagged` (null equal to null).
+
+    A left anti join: the flagged side is broadcast when its size is
+    bounded, else both sides are shuffled on the key.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    side = bounded_broadcast(flagged.select(*[F.col(k).alias(f"__x{i}") for i, k in enumerate(keys)])
+                             .distinct())
+    cond = None
+    for i, k in enumerate(keys):
+        c = df[k].eqNullSafe(F.col(f"__x{i}"))
+        cond = c if cond is None else cond & c
+    return df.join(side, cond, "left_anti")

@@ -138,6 +138,19 @@ def partition_profile(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
-__all__ = ["column_profile", "missing_percentage", "describe_numeric", "describe_categorical",
-           "missingness_breakdown", "skewness_report", "top_per_group", "counts_by",
-           "partition_profile", "long_values", "value_counts"]
+
+
+def table_shape(df: DataFrame) -> DataFrame:
+    """(rows, columns) of a table, data columns only."""
+    return df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")) \
+        .withColumn("columns", F.lit(len(data_columns(df.schema))).cast("int"))
+
+
+def distinct_values(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of one column, null included."""
+    return df.select(column).distinct()
+
+
+def distinct_count(df: DataFrame, column: str) -> DataFrame:
+    """Exact number of distinct values, null counted as one value."""
+    return df.agg(F.count_distinct(F.struct(F.col(column))).cast("bigint").alias("distinct_values"))

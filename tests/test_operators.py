@@ -354,3 +354,15 @@ def test_csv_reader_nulls_quotes_and_order(spark, tmp_path):
     rows = df.orderBy(INPUT_ORDER).collect()
     assert [(r["vendor"], r["pu_location"], r["passenger_count"], r["payment_type"]) for r in rows] == [
         ("A", "Queens,Hollis", 1.0, "Cash"), ("B", None, None, None), ("C", "Bronx", None, None)]
+
+
+def test_exclude_rows_and_small_profiles(spark):
+    from taxilens.operators.joins import exclude_rows
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), (None, 3), ("a", 4)], "k string, v int")
+    flagged = spark.createDataFrame([("a",), (None,)], "k string")
+    assert [r["v"] for r in exclude_rows(df, flagged, "k").collect()] == [2]
+    shape = profiling.table_shape(df).first()
+    assert (shape["rows"], shape["columns"]) == (4, 2)
+    assert profiling.distinct_count(df, "k").first()[0] == 3
+    assert profiling.distinct_values(df, "k").count() == 3

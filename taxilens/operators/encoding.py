@@ -130,12 +130,17 @@ def apply_codes(df: DataFrame, codes: DataFrame, column: str, output: str,
 
 def apply_frequency_codes(df: DataFrame, codes: DataFrame, columns, suffix: str = "_indexed") -> DataFrame:
     """Adds `<column>_indexed` for each column from `frequency_codes` output.
-    A value unseen when fitting gets the same code as null."""
+    A value unseen when fitting gets the same code as null.
+
+    One small job counts the distinct values of every column; each column
+    then joins its slice of the code table.
+    """
+    distinct = {r["column_name"]: r["n"] for r in codes.groupBy("column_name").agg(
+        F.count("value").alias("n")).collect()}
     out = df
     for c in columns:
         per_column = codes.filter(F.col("column_name") == c)
-        unseen = per_column.filter(F.col("value").isNotNull()).count()
-        out = apply_codes(out, per_column, c, c + suffix, missing_code=float(unseen))
+        out = apply_codes(out, per_column, c, c + suffix, missing_code=float(distinct.get(c, 0)))
     return out
 
 

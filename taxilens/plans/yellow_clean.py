@@ -95,11 +95,10 @@ def run_yellow_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     paths = yellow_paths(spark, data_dir)
     cleaned, both, _ = clean_yellow(read_yellow(spark, data_dir))
     write_parquet(cleaned, paths["clean"])
-    lookup = wide_lookup(both)
-    write_csv(lookup, paths["lookup_csv"])
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.replace(spark.read.parquet(paths["clean"]), CLEAN_TABLE)
-    stored_lookup = warehouse.replace(lookup, LOOKUP_TABLE)
+    stored_lookup = warehouse.replace(wide_lookup(both), LOOKUP_TABLE)
+    write_csv(stored_lookup, paths["lookup_csv"])
     return stored, stored_lookup
 
 
@@ -109,5 +108,10 @@ def yellow_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yellow_wide_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide (value, code) lookup as stored in the warehouse."""
-    return run_yellow_job(spark, data_dir)[1]
+    """Builds only the wide (value, code) lookup of the cleaned yellow table,
+    writes it as the lookup CSV and warehouse table, and returns it as stored."""
+    paths = yellow_paths(spark, data_dir)
+    _, both, _ = clean_yellow(read_yellow(spark, data_dir))
+    stored = Warehouse(spark, data_dir).replace(wide_lookup(both), LOOKUP_TABLE)
+    write_csv(stored, paths["lookup_csv"])
+    return stored

@@ -3,13 +3,16 @@
 The green export stores times as text. Ingest normalizes the column names,
 parses both times as 'yyyy-MM-dd HH:mm:ss' into TIMESTAMP_NTZ and sends rows
 whose time text is empty or malformed, unchanged, to a quarantine output, so
-the typed table and the quarantine together hold every input row once.
+the typed table and the quarantine together hold every input row once. Both
+outputs come from one scan: the rows are written once, partitioned by their
+status.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxilens import config, schemas
 from taxilens.functions.names import normalize_names
@@ -45,26 +48,71 @@ def quarantined_green(raw: DataFrame, pickup: str = schemas.GREEN_PICKUP,
     return named.filter(~times_parse(pickup, dropoff))
 
 
-def typed_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{config.output_root(spark, data_dir)}/green/typed"
+STATUS = "status"
+TYPED, QUARANTINE = "typed", "quarantine"
+RAW_PREFIX = "raw_"
 
 
-def quarantine_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{config.output_root(spark, data_dir)}/green/quarantine"
+def triaged_green(raw: DataFrame, pickup: str = schemas.GREEN_PICKUP,
+                  dropoff: str = schemas.GREEN_DROPOFF) -> DataFrame:
+    """Every row once, with parsed times, a `status` of 'typed' or
+    'quarantine', and for quarantined rows the original time texts in
+    `raw_<column>`. Writing this frame partitioned by status gives the typed
+    table and the quarantine from a single scan of the input."""
+    named = normalize_names(raw)
+    ok = times_parse(pickup, dropoff)
+    times = (pickup, dropoff)
+    return named.select(
+        *[F.when(ok, parse_time_text(F.col(c))).alias(c) if c in times else F.col(c)
+          for c in named.columns],
+        *[F.when(~ok, F.col(c)).alias(RAW_PREFIX + c) for c in times],
+        F.when(ok, F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias(STATUS))
+
+
+def triaged_schema(typed_schema: T.StructType = schemas.GREEN_TYPED_SCHEMA,
+                   times=(schemas.GREEN_PICKUP, schemas.GREEN_DROPOFF)) -> T.StructType:
+    return T.StructType(typed_schema.fields + [T.StructField(RAW_PREFIX + c, T.StringType())
+                                               for c in times])
+
+
+def read_typed(spark: SparkSession, out: str, extra=()) -> DataFrame:
+    """The typed rows of a triaged output folder (empty when there are none)."""
+    return _read_status(spark, out, TYPED, extra).select(*schemas.GREEN_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, out: str, extra=()) -> DataFrame:
+    """The quarantined rows of a triaged output folder, exactly as they came in."""
+    rows = _read_status(spark, out, QUARANTINE, extra)
+    times = (schemas.GREEN_PICKUP, schemas.GREEN_DROPOFF)
+    return rows.select(*[F.col(RAW_PREFIX + c).alias(c) if c in times else F.col(c)
+                         for c in schemas.GREEN_COLUMNS])
+
+
+def _read_status(spark: SparkSession, out: str, status: str, extra) -> DataFrame:
+    from taxilens.sources.fs import path_exists
+
+    schema = T.StructType(triaged_schema().fields + list(extra))
+    path = f"{out.rstrip('/')}/{STATUS}={status}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def ingest_path(spark: SparkSession, data_dir: str) -> str:
+    return f"{config.output_root(spark, data_dir)}/green/ingest"
 
 
-def ingest_green(spark: SparkSession, raw: DataFrame, typed_out: str, quarantine_out: str) -> DataFrame:
-    """Writes the typed rows and the quarantine as Parquet, replacing earlier
-    results, and returns the typed table as stored."""
-    write_parquet(type_green(raw), typed_out)
-    write_parquet(quarantined_green(raw), quarantine_out)
-    return spark.read.parquet(typed_out)
+def ingest_green(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """One pass over the raw rows writes `out/status=typed` and
+    `out/status=quarantine` as Parquet, replacing an earlier result, and
+    returns the typed table as stored."""
+    write_parquet(triaged_green(raw), out, partition_by=[STATUS])
+    return read_typed(spark, out)
 
 
 def green_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed green trips written as Parquet; unparseable rows quarantined."""
-    return ingest_green(spark, read_green_raw(spark, data_dir), typed_path(spark, data_dir),
-                        quarantine_path(spark, data_dir))
+    return ingest_green(spark, read_green_raw(spark, data_dir), ingest_path(spark, data_dir))
 
 
 GREEN_INGEST_TYPED_SQL = """

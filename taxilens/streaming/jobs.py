@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens import config, schemas
-from taxilens.plans.green_ingest import quarantined_green, type_green
+from taxilens.plans.green_ingest import STATUS, read_typed, triaged_green
 from taxilens.sources.tables import GREEN_TRIPS, YELLOW_TRIPS, stream_reader, table_path
 
 BATCH_COLUMN = "batch_id"
@@ -35,22 +35,12 @@ def stream_locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str
     return out, checkpoint
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch into its own `batch_id=` folder, replacing an
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by=()) -> None:
+    """Writes one micro-batch into its own `batch_id=` folders, replacing an
     earlier attempt of the same batch."""
     df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COLUMN).parquet(path)
-
-
-def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All batches written under `path` (none yet is an empty table), without
-    the batch column."""
-    from taxilens.sources.fs import path_exists
-
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(path).drop(BATCH_COLUMN)
+        .option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_by, BATCH_COLUMN).parquet(path)
 
 
 def _run(query) -> None:
@@ -59,15 +49,14 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def run_green_ingest(spark: SparkSession, source: str, typed_out: str, quarantine_out: str,
-                     checkpoint: str, trigger: dict | None = None,
-                     max_files_per_trigger: int | None = None) -> None:
-    """Streams raw green files into the typed table and the quarantine."""
+def run_green_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
+    """Streams raw green files into `out/status=typed` and
+    `out/status=quarantine`, each batch written once."""
     raw = stream_reader(spark, source, schemas.GREEN_RAW_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(type_green(batch), typed_out, batch_id)
-        write_batch(quarantined_green(batch), quarantine_out, batch_id)
+        write_batch(triaged_green(batch), out, batch_id, partition_by=[STATUS])
 
     query = raw.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint) \
         .trigger(**(trigger or {"availableNow": True})).start()
@@ -123,9 +112,8 @@ def current_zone_hour_counts(spark: SparkSession, out: str) -> DataFrame:
 def stream_green_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed green trips ingested as a stream (quarantine kept beside it)."""
     out, checkpoint = stream_locations(spark, data_dir, "green_ingest")
-    typed_out, quarantine_out = f"{out}/typed", f"{out}/quarantine"
-    run_green_ingest(spark, table_path(data_dir, GREEN_TRIPS), typed_out, quarantine_out, checkpoint)
-    return read_batches(spark, typed_out, schemas.GREEN_TYPED_SCHEMA)
+    run_green_ingest(spark, table_path(data_dir, GREEN_TRIPS), out, checkpoint)
+    return read_typed(spark, out, extra=[T.StructField(BATCH_COLUMN, T.LongType())])
 
 
 def stream_yellow_dedup_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

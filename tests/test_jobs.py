@@ -9,9 +9,10 @@ import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from taxilens import schemas
-from taxilens.plans import green_clean, green_load, yellow_clean
+from taxilens.plans import green_clean, green_ingest, green_load, yellow_clean
 from taxilens.sources.sinks import Warehouse
 from taxilens.streaming import jobs as streaming
 from taxilens.tasks import green_cleaning as gc
@@ -220,10 +221,24 @@ def test_streaming_zone_hour_counts_equal_batch(spark, small, tmp_path):
 def test_streaming_green_ingest_splits_every_row_once(spark, small, tmp_path):
     source = tmp_path / "source"
     _split(spark, f"{small}/green_trips.parquet", str(source), 3)
-    typed, quarantine, ckpt = str(tmp_path / "typed"), str(tmp_path / "q"), str(tmp_path / "ckpt")
-    streaming.run_green_ingest(spark, str(source), typed, quarantine, ckpt, max_files_per_trigger=1)
-    streaming.run_green_ingest(spark, str(source), typed, quarantine, ckpt)
-    n_typed = streaming.read_batches(spark, typed, schemas.GREEN_TYPED_SCHEMA).count()
-    n_quarantine = streaming.read_batches(spark, quarantine, schemas.GREEN_RAW_SCHEMA).count()
-    assert n_typed + n_quarantine == len(_pandas(small, "green_trips"))
-    assert dict(spark.read.parquet(typed).dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streaming.run_green_ingest(spark, str(source), out, ckpt, max_files_per_trigger=1)
+    streaming.run_green_ingest(spark, str(source), out, ckpt)
+    batch = [T.StructField(streaming.BATCH_COLUMN, T.LongType())]
+    typed = green_ingest.read_typed(spark, out, extra=batch)
+    quarantine = green_ingest.read_quarantine(spark, out, extra=batch)
+    assert typed.count() + quarantine.count() == len(_pandas(small, "green_trips"))
+    assert dict(typed.dtypes)["lpep_pickup_datetime"] == "timestamp_ntz"
+    assert quarantine.filter("lpep_pickup_datetime <> '' AND lpep_dropoff_datetime <> ''").count() == 0
+
+
+def test_batch_ingest_splits_odd_rows_once(spark, data_root, out_dir):
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    typed = green_ingest.green_ingest_typed(spark, odd)
+    quarantine = green_ingest.read_quarantine(spark, green_ingest.ingest_path(spark, odd))
+    raw = spark.read.parquet(f"{odd}/green_trips.parquet")
+    assert typed.count() + quarantine.count() == raw.count()
+    assert quarantine.count() > 0
+    assert quarantine.exceptAll(raw).count() == 0

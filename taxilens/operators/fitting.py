@@ -25,6 +25,33 @@ def exact_quantiles(column: str, probabilities) -> Column:
     return F.percentile(F.col(column), F.array(*[F.lit(float(p)) for p in probabilities]))
 
 
+def quantiles_by_column(df: DataFrame, columns, probabilities) -> DataFrame:
+    """(column_name, quantiles): exact, linearly interpolated quantiles of the
+    non-null values of each column, in one job.
+
+    The columns are stacked as (column_name, value) and counted per distinct
+    value first, with partial aggregation before the shuffle. The weighted
+    percentile then runs per column over distinct values only, so no task
+    ever merges one count map per input partition.
+    """
+    stacked = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+        for c in columns])))
+    counts = stacked.filter(F.col("value").isNotNull()) \
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+    probs = F.array(*[F.lit(float(p)) for p in probabilities])
+    return counts.groupBy("column_name").agg(
+        F.percentile(F.col("value"), probs, F.col("__n")).alias("quantiles"))
+
+
+def fit_quantiles(df: DataFrame, columns, probabilities) -> dict[str, list | None]:
+    """{column: [quantile, ...]} from `quantiles_by_column`; None for a column
+    without values."""
+    found = {r["column_name"]: [float(v) for v in r["quantiles"]]
+             for r in quantiles_by_column(df, columns, probabilities).collect()}
+    return {c: found.get(c) for c in columns}
+
+
 def approx_quantiles(column: str, probabilities, accuracy: int = 10_000) -> Column:
     """Quantiles from a mergeable sketch; rank error about 1/accuracy of n."""
     return F.percentile_approx(F.col(column), [float(p) for p in probabilities], accuracy)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.operators.fitting import Fence, approx_quantiles, exact_quantiles, fit_values
+from taxilens.operators.fitting import (
+    Fence, approx_quantiles, fit_quantiles, fit_values, quantiles_by_column,
+)
 
 FENCE_FACTOR = 2.5
 FENCE_PROBABILITIES = (0.10, 0.25, 0.75, 0.90)
@@ -15,42 +17,40 @@ def fences_frame(df: DataFrame, columns, factor: float = FENCE_FACTOR, approxima
                  accuracy: int = 10_000) -> DataFrame:
     """One row per column: p10, p25, p75, p90, lower_fence and upper_fence.
 
-    A single aggregate computes the percentiles of every column; fences are
-    p25 - factor x IQR and p75 + factor x IQR.
+    Fences are p25 - factor x IQR and p75 + factor x IQR. Exact quantiles
+    come from `quantiles_by_column`; approximate ones from mergeable sketches
+    in a single aggregate.
     """
-    def quantiles(c):
-        if approximate:
-            return approx_quantiles(c, FENCE_PROBABILITIES, accuracy)
-        return exact_quantiles(c, FENCE_PROBABILITIES)
-
-    q = df.agg(*[quantiles(c).alias(f"__q{i}") for i, c in enumerate(columns)])
-    rows = []
-    for i, c in enumerate(columns):
-        qs = F.col(f"__q{i}")
-        p25, p75 = qs[1], qs[2]
-        rows.append(F.struct(
-            F.lit(c).alias("column_name"),
-            qs[0].cast("double").alias("p10"), p25.cast("double").alias("p25"),
-            p75.cast("double").alias("p75"), qs[3].cast("double").alias("p90"),
-            (p25 - F.lit(factor) * (p75 - p25)).cast("double").alias("lower_fence"),
-            (p75 + F.lit(factor) * (p75 - p25)).cast("double").alias("upper_fence")))
-    return q.select(F.inline(F.array(*rows)))
+    spark = df.sparkSession
+    names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, __pos int")
+    if approximate:
+        q = df.agg(*[approx_quantiles(c, FENCE_PROBABILITIES, accuracy).alias(f"__q{i}")
+                     for i, c in enumerate(columns)])
+        per_column = q.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"__q{i}").alias("quantiles"))
+            for i, c in enumerate(columns)])))
+    else:
+        per_column = quantiles_by_column(df, columns, FENCE_PROBABILITIES)
+    qs = F.col("quantiles")
+    p25, p75 = qs[1].cast("double"), qs[2].cast("double")
+    return names.join(F.broadcast(per_column), "column_name", "left").orderBy("__pos").select(
+        "column_name", qs[0].cast("double").alias("p10"), p25.alias("p25"), p75.alias("p75"),
+        qs[3].cast("double").alias("p90"),
+        (p25 - F.lit(factor) * (p75 - p25)).alias("lower_fence"),
+        (p75 + F.lit(factor) * (p75 - p25)).alias("upper_fence"))
 
 
 def fit_fences(df: DataFrame, columns, factor: float = FENCE_FACTOR,
                approximate: bool = False) -> dict[str, Fence]:
-    """Fitted fences per column, fetched as one small row."""
-    def quantiles(c):
-        if approximate:
-            return approx_quantiles(c, FENCE_PROBABILITIES)
-        return exact_quantiles(c, FENCE_PROBABILITIES)
-
-    values = fit_values(df, {f"__q{i}": quantiles(c) for i, c in enumerate(columns)})
-    out = {}
-    for i, c in enumerate(columns):
-        qs = values.get(f"__q{i}") or [None] * 4
-        out[c] = Fence(c, *[None if v is None else float(v) for v in qs], factor=factor)
-    return out
+    """Fitted fences per column, fetched as one small row per column."""
+    if approximate:
+        values = fit_values(df, {f"__q{i}": approx_quantiles(c, FENCE_PROBABILITIES)
+                                 for i, c in enumerate(columns)})
+        found = {c: values.get(f"__q{i}") for i, c in enumerate(columns)}
+    else:
+        found = fit_quantiles(df, columns, FENCE_PROBABILITIES)
+    return {c: Fence(c, *[None if v is None else float(v) for v in (found.get(c) or [None] * 4)],
+                     factor=factor) for c in columns}
 
 
 def outlier_counts(df: DataFrame, fences: dict[str, Fence]) -> DataFrame:
@@ -108,7 +108,9 @@ def phantom_trip(fare: Column, distance: Column, seconds: Column, max_seconds: i
 
 
 def fit_median(df: DataFrame, column: str) -> float | None:
-    return fit_values(df, {"m": F.median(F.col(column))})["m"]
+    """Exact median of the non-null values (mean of the two middle ones)."""
+    found = fit_quantiles(df, [column], [0.5])[column]
+    return None if found is None else found[0]
 
 
 def cap_with_value(column: Column, limit: float, value: float | None) -> Column:

@@ -50,24 +50,31 @@ def missing_percentage(df: DataFrame) -> DataFrame:
 
 def describe_numeric(df: DataFrame, columns) -> DataFrame:
     """count, mean, std (sample), min, p25, p50, p75 and max per column; exact,
-    interpolated quartiles. A column without values has count 0, the rest null."""
+    interpolated quartiles. A column without values has count 0, the rest null.
+
+    The moments come from one aggregate over the table; the quartiles from
+    `quantiles_by_column`, which never merges per-partition maps in one task.
+    """
+    from taxilens.operators.fitting import quantiles_by_column
+
     aggs = []
     for i, c in enumerate(columns):
         x = F.col(c)
         aggs += [F.count(x).alias(f"__n{i}"), F.avg(x).alias(f"__mean{i}"),
                  F.stddev_samp(x).alias(f"__std{i}"), F.min(x).alias(f"__min{i}"),
-                 F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"__q{i}"),
                  F.max(x).alias(f"__max{i}")]
-    stats = df.agg(*aggs)
-    return _rows(stats, [F.struct(
-        F.lit(c).alias("column_name"), F.col(f"__n{i}").cast("bigint").alias("count"),
+    stats = _rows(df.agg(*aggs), [F.struct(
+        F.lit(c).alias("column_name"), F.lit(i).alias("__pos"),
+        F.col(f"__n{i}").cast("bigint").alias("count"),
         F.col(f"__mean{i}").cast("double").alias("mean"),
         F.when(F.col(f"__n{i}") >= 2, F.col(f"__std{i}")).cast("double").alias("std"),
         F.col(f"__min{i}").cast("double").alias("min"),
-        F.col(f"__q{i}")[0].cast("double").alias("p25"),
-        F.col(f"__q{i}")[1].cast("double").alias("p50"),
-        F.col(f"__q{i}")[2].cast("double").alias("p75"),
         F.col(f"__max{i}").cast("double").alias("max")) for i, c in enumerate(columns)])
+    quartiles = quantiles_by_column(df, columns, (0.25, 0.5, 0.75))
+    q = F.col("quantiles")
+    return stats.join(F.broadcast(quartiles), "column_name", "left").orderBy("__pos").select(
+        "column_name", "count", "mean", "std", "min", q[0].cast("double").alias("p25"),
+        q[1].cast("double").alias("p50"), q[2].cast("double").alias("p75"), "max")
 
 
 def describe_categorical(df: DataFrame, columns) -> DataFrame:

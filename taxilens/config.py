@@ -90,9 +90,12 @@ def build_session(app_name: str = "taxilens", master: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
-    Adaptive execution re-plans shuffles at run time (partition coalescing and
-    skew-join splitting), the UI stays off, and streaming state lives in
-    RocksDB so seen trip keys can exceed executor memory.
+    Adaptive execution re-plans shuffles at run time: it coalesces small
+    shuffle partitions towards 256 MB and splits skewed join partitions.
+    Scans read 256 MB splits. The UI stays off, and streaming state lives in
+    RocksDB, so the seen trip keys can exceed executor memory. Set
+    `spark.sql.shuffle.partitions` high for the cluster (about the shuffle
+    size / 200 MB); adaptive execution only ever merges partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -102,6 +105,9 @@ def build_session(app_name: str = "taxilens", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.streaming.stateStore.providerClass":

@@ -16,15 +16,6 @@ def fit_values(df: DataFrame, aggregates: dict[str, Column]) -> dict:
     return row.asDict(recursive=True) if row is not None else {n: None for n in aggregates}
 
 
-def exact_quantiles(column: str, probabilities) -> Column:
-    """Exact quantiles with linear interpolation over non-null values.
-
-    Spark's `percentile` keeps a count per distinct value and merges the
-    partial counts, so money and distances (few distinct values) fit easily.
-    """
-    return F.percentile(F.col(column), F.array(*[F.lit(float(p)) for p in probabilities]))
-
-
 def quantiles_by_column(df: DataFrame, columns, probabilities) -> DataFrame:
     """(column_name, quantiles): exact, linearly interpolated quantiles of the
     non-null values of each column, in one job.

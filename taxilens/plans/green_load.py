@@ -59,9 +59,9 @@ def load_indexed(warehouse: Warehouse, df: DataFrame, name: str, order) -> DataF
     """Replaces warehouse table `name` with `df`'s rows, structs flattened,
     and a leading gap-free `index` following `order`. Returns the stored table."""
     order = [order] if isinstance(order, str) else list(order)
-    indexed = gap_free_index(flatten_for_files(df), order)
-    bookkeeping = [c for c in order if c.startswith(schemas.INTERNAL_PREFIX)]
-    return warehouse.replace(indexed.drop(*bookkeeping), name)
+    indexed = gap_free_index(df, order)
+    bookkeeping = [c for c in indexed.columns if c.startswith(schemas.INTERNAL_PREFIX)]
+    return warehouse.replace(flatten_for_files(indexed.drop(*bookkeeping)), name)
 
 
 def green_extract_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,3 +168,26 @@ def load_trips_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = type_green(read_green_raw(spark, data_dir))
     table, _ = warehouse.create_if_absent(typed, TYPED_TABLE)
     return table
+
+
+_PICKUP_SQL = "try_strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S')"
+_DROPOFF_SQL = "try_strptime(lpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S')"
+
+GREEN_WAREHOUSE_LOAD_SQL = f"""
+WITH z AS (SELECT Location, Latitude, Longitude, row_number() OVER () AS rn FROM zones),
+g AS (SELECT Location, arg_max(Latitude, rn) AS latitude, arg_max(Longitude, rn) AS longitude
+      FROM z GROUP BY Location),
+t AS (SELECT *, row_number() OVER () - 1 AS idx FROM green_trips)
+SELECT CAST(t.idx AS BIGINT) AS index, {", ".join("t." + c for c in schemas.GREEN_COLUMNS)},
+  gp.latitude AS pu_latitude, gp.longitude AS pu_longitude,
+  gd.latitude AS do_latitude, gd.longitude AS do_longitude
+FROM t LEFT JOIN g gp ON t.pu_location = gp.Location LEFT JOIN g gd ON t.do_location = gd.Location
+"""
+
+EXPORT_TRIPS_BY_MONTH_SQL = f"""
+SELECT CAST(year({_PICKUP_SQL}) AS INTEGER) AS year,
+       lpad(CAST(month({_PICKUP_SQL}) AS VARCHAR), 2, '0') AS month,
+       CAST(count(*) AS BIGINT) AS trip_count
+FROM green_trips WHERE {_PICKUP_SQL} IS NOT NULL AND {_DROPOFF_SQL} IS NOT NULL
+GROUP BY 1, 2
+"""

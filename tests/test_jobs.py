@@ -127,7 +127,8 @@ def test_warehouse_load_index_follows_input_order(spark, small, out_dir):
     raw = _pandas(small, "green_trips")
     assert stored["index"].tolist() == list(range(len(raw)))
     assert stored["lpep_pickup_datetime"].tolist() == raw["lpep_pickup_datetime"].tolist()
-    assert stored.columns[0] == "index" and "pu_latitude" in stored.columns
+    assert list(stored.columns) == ["index", *schemas.GREEN_COLUMNS, "pu_latitude", "pu_longitude",
+                                    "do_latitude", "do_longitude"]
     again = green_load.green_warehouse_load(spark, small)
     assert again.count() == len(raw)
     lookup = Warehouse(spark, small).read(green_load.LOOKUP_TABLE)

@@ -80,6 +80,9 @@ WRITING_CASES = {
     "distance_by_pickup_hour": (gr.distance_by_pickup_hour, gr.DISTANCE_BY_PICKUP_HOUR_SQL),
     "green_ingest_typed": (green_ingest.green_ingest_typed, green_ingest.GREEN_INGEST_TYPED_SQL),
     "green_enrich_coordinates": (green_load.green_enrich_coordinates, gc.GREEN_ENRICH_COORDINATES_SQL),
+    "green_warehouse_load": (green_load.green_warehouse_load, green_load.GREEN_WAREHOUSE_LOAD_SQL),
+    "export_trips_by_month": (green_load.export_trips_by_month, green_load.EXPORT_TRIPS_BY_MONTH_SQL),
+    "load_trips_if_absent": (green_load.load_trips_if_absent, green_ingest.GREEN_INGEST_TYPED_SQL),
     "stream_green_ingest": (streaming.stream_green_ingest, green_ingest.GREEN_INGEST_TYPED_SQL),
     "stream_zone_hour_counts": (streaming.stream_zone_hour_counts, streaming.STREAM_ZONE_HOUR_COUNTS_SQL),
 }

@@ -335,3 +335,40 @@ SELECT extra, hour, trip_count FROM (
   SELECT *, row_number() OVER (PARTITION BY extra ORDER BY trip_count DESC, hour) AS r FROM c)
 WHERE r <= 4
 """
+
+
+def distance_by_day_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-by-hour matrix of mean distance, columns h0..h23 always present."""
+    hours = list(range(24))
+    matrix = _day_hour(read_green_raw(spark, data_dir)).groupBy("day") \
+        .pivot("hour", hours).agg(F.avg("trip_distance"))
+    return matrix.select("day", *[F.col(str(h)).cast("double").alias(f"h{h}") for h in hours])
+
+
+DISTANCE_BY_DAY_HOUR_MATRIX_SQL = f"""
+SELECT CAST(day({_PICKUP_SQL}) AS INTEGER) AS day,
+       {", ".join(f"avg(trip_distance) FILTER (WHERE hour({_PICKUP_SQL}) = {h}) AS h{h}" for h in range(24))}
+FROM green_trips WHERE {_PICKUP_SQL} IS NOT NULL GROUP BY 1
+"""
+
+
+def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green pickups per pickup zone and clock hour (null zone is a group)."""
+    trips = read_green_raw(spark, data_dir)
+    hourly = trips.select("pu_location", F.date_trunc("hour", green_pickup()).cast("timestamp_ntz")
+                          .alias("window_start")).filter(F.col("window_start").isNotNull())
+    return count_by(hourly, ["pu_location", "window_start"])
+
+
+ZONE_HOUR_DEMAND_SQL = f"""
+SELECT pu_location, date_trunc('hour', {_PICKUP_SQL}) AS window_start, CAST(count(*) AS BIGINT) AS trip_count
+FROM green_trips WHERE {_PICKUP_SQL} IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def green_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per non-empty partition of the green scan: a check for uneven
+    splits before heavy jobs run."""
+    from taxilens.operators.profiling import partition_profile
+
+    return partition_profile(read_green_raw(spark, data_dir))

@@ -243,3 +243,9 @@ def test_batch_ingest_splits_odd_rows_once(spark, data_root, out_dir):
     assert typed.count() + quarantine.count() == raw.count()
     assert quarantine.count() > 0
     assert quarantine.exceptAll(raw).count() == 0
+
+
+def test_partition_profile_covers_every_row(spark, small):
+    rows = gr.green_partition_profile(spark, small).collect()
+    assert sum(r["rows"] for r in rows) == len(_pandas(small, "green_trips"))
+    assert all(r["rows"] > 0 for r in rows)

@@ -50,6 +50,8 @@ CASES = {
     "afternoon_fare": (gr.afternoon_fare, gr.AFTERNOON_FARE_SQL),
     "distance_by_trip_type": (gr.distance_by_trip_type, gr.DISTANCE_BY_TRIP_TYPE_SQL),
     "route_trip_counts": (gr.route_trip_counts, gr.ROUTE_TRIP_COUNTS_SQL),
+    "distance_by_day_hour_matrix": (gr.distance_by_day_hour_matrix, gr.DISTANCE_BY_DAY_HOUR_MATRIX_SQL),
+    "zone_hour_demand": (gr.zone_hour_demand, gr.ZONE_HOUR_DEMAND_SQL),
     "negative_fare_by_payment": (gr.negative_fare_by_payment, gr.NEGATIVE_FARE_BY_PAYMENT_SQL),
     "peak_extra_hours": (gr.peak_extra_hours, gr.PEAK_EXTRA_HOURS_SQL),
     "green_column_profile": (pr.green_column_profile, pr.GREEN_COLUMN_PROFILE_SQL),

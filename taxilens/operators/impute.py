@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.operators.fitting import fit_values
+from taxilens.operators.fitting import fit_quantiles
 
 # Pickup-hour bands and the extra charged in them: (first hour, last hour, extra).
 EXTRA_BY_HOUR = ((16, 19, 1.0), (20, 23, 0.5))
@@ -14,14 +14,22 @@ EXTRA_BY_HOUR = ((16, 19, 1.0), (20, 23, 0.5))
 EXTRA_RESIDUAL_SUBTRACT = ("improvement_surcharge", "tolls_amount", "tip_amount")
 
 
-def median_of(column: str) -> Column:
-    """Exact median of the non-null values (mean of the two middle ones)."""
-    return F.median(F.col(column))
+def fit_median(df: DataFrame, column: str):
+    """Exact median of the non-null values (mean of the two middle ones),
+    from counts per distinct value."""
+    found = fit_quantiles(df, [column], [0.5])[column]
+    return None if found is None else found[0]
 
 
-def mode_of(column: str) -> Column:
-    """Most frequent non-null value; a tie goes to the smallest."""
-    return F.mode(F.col(column), True)
+def fit_mode(df: DataFrame, column: str):
+    """Most frequent non-null value; a tie goes to the smallest.
+
+    Rows are counted per value with partial aggregation; only the counted
+    values are ranked, as a top-1 that keeps one row per task.
+    """
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+    top = counts.orderBy(F.col("__n").desc(), F.col(column).asc()).limit(1).collect()
+    return top[0][column] if top else None
 
 
 def fill_with(df: DataFrame, values: dict) -> DataFrame:
@@ -48,8 +56,8 @@ def extra_from_hour_or_residual(extra: Column, hour: Column, total: Column, subt
 
 def fit_green_imputation(df: DataFrame, passengers: str = "passenger_count",
                          payment: str = "payment_type") -> dict:
-    """Median passenger count and modal payment type, in one pass."""
-    return fit_values(df, {passengers: median_of(passengers), payment: mode_of(payment)})
+    """Median passenger count and modal payment type."""
+    return {passengers: fit_median(df, passengers), payment: fit_mode(df, payment)}
 
 
 def impute_green(df: DataFrame, fitted: dict, hour: Column, passengers: str = "passenger_count",

@@ -26,3 +26,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to `path` finished: its `_SUCCESS` marker exists."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside `path` (none when it is absent)."""
+    hadoop_path, fs = _path_and_fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]

@@ -6,8 +6,9 @@
   Seen keys live in the state store (RocksDB when the session selects it),
   so late rows of any age are still recognised as repeats.
 * `run_zone_hour_counts`: pickups per zone and clock hour. No watermark, so
-  late rows still count; each batch writes the rows whose counts changed,
-  and the current table takes, per key, the row of the latest batch.
+  late rows still count. Each batch writes the rows whose counts changed,
+  and every so many batches a snapshot of the whole table; the current table
+  is the latest snapshot overlaid, per key, with the rows of later batches.
 
 Each `run_*` function processes what is available and stops (trigger
 `availableNow`), which is also how a scheduled incremental job runs; a
@@ -81,15 +82,24 @@ def zone_hour_counts_stream(trips: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("trip_count"))
 
 
+SNAPSHOT_EVERY = 50
+
+
 def run_zone_hour_counts(spark: SparkSession, source: str, out: str, checkpoint: str,
-                         trigger: dict | None = None,
-                         max_files_per_trigger: int | None = None) -> None:
-    """Streams yellow files and writes each batch's changed counts."""
+                         trigger: dict | None = None, max_files_per_trigger: int | None = None,
+                         snapshot_every: int = SNAPSHOT_EVERY) -> None:
+    """Streams yellow files. Each batch writes the counts it changed under
+    `out/updates`; every `snapshot_every` batches the current table is also
+    written under `out/snapshots`, so reading it never has to go through the
+    whole history."""
     counts = zone_hour_counts_stream(stream_reader(spark, source, schemas.YELLOW_SCHEMA,
                                                    max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_batch(batch, f"{out}/updates", batch_id)
+        if (batch_id + 1) % snapshot_every == 0:
+            snapshot = current_zone_hour_counts(batch.sparkSession, out, up_to=batch_id)
+            write_batch(snapshot, f"{out}/snapshots", batch_id)
 
     query = counts.writeStream.outputMode("update").foreachBatch(sink) \
         .option("checkpointLocation", checkpoint) \
@@ -97,15 +107,33 @@ def run_zone_hour_counts(spark: SparkSession, source: str, out: str, checkpoint:
     _run(query)
 
 
-def current_zone_hour_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The count table as of the last batch: per key, the latest batch's row."""
-    from taxilens.sources.fs import path_exists
+_COUNTS_SCHEMA = T.StructType([T.StructField("pu_location", T.StringType()),
+                               T.StructField("window_start", T.TimestampNTZType()),
+                               T.StructField("trip_count", T.LongType()),
+                               T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    from taxilens.sources.fs import child_names
+
+    prefix = BATCH_COLUMN + "="
+    return sorted(int(n[len(prefix):]) for n in child_names(spark, path) if n.startswith(prefix))
+
 
-    if not path_exists(spark, out):
-        return spark.createDataFrame([], "pu_location string, window_start timestamp_ntz, "
-                                         "trip_count bigint")
-    updates = spark.read.parquet(out)
-    return updates.groupBy("pu_location", "window_start").agg(
+def current_zone_hour_counts(spark: SparkSession, out: str, up_to: int | None = None) -> DataFrame:
+    """The count table as of the last batch (or batch `up_to`): the latest
+    snapshot, then per key the row of the latest later batch."""
+    snapshots = [b for b in _batch_ids(spark, f"{out}/snapshots") if up_to is None or b <= up_to]
+    base = snapshots[-1] if snapshots else -1
+    updates = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{out}/updates") \
+        if _batch_ids(spark, f"{out}/updates") else spark.createDataFrame([], _COUNTS_SCHEMA)
+    later = updates.filter(F.col(BATCH_COLUMN) > base)
+    if up_to is not None:
+        later = later.filter(F.col(BATCH_COLUMN) <= up_to)
+    if snapshots:
+        later = spark.read.schema(_COUNTS_SCHEMA).parquet(f"{out}/snapshots") \
+            .filter(F.col(BATCH_COLUMN) == base).unionByName(later)
+    return later.groupBy("pu_location", "window_start").agg(
         F.max_by("trip_count", BATCH_COLUMN).cast("bigint").alias("trip_count"))
 
 

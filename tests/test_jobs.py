@@ -208,11 +208,14 @@ def test_streaming_zone_hour_counts_equal_batch(spark, small, tmp_path):
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
     for f in files[:1]:
         os.link(f, source / os.path.basename(f))
-    streaming.run_zone_hour_counts(spark, str(source), out, ckpt, max_files_per_trigger=1)
+    streaming.run_zone_hour_counts(spark, str(source), out, ckpt, max_files_per_trigger=1,
+                                   snapshot_every=2)
     for f in files[1:]:
         os.link(f, source / os.path.basename(f))
-    streaming.run_zone_hour_counts(spark, str(source), out, ckpt, max_files_per_trigger=1)
-    streaming.run_zone_hour_counts(spark, str(source), out, ckpt)
+    streaming.run_zone_hour_counts(spark, str(source), out, ckpt, max_files_per_trigger=1,
+                                   snapshot_every=2)
+    streaming.run_zone_hour_counts(spark, str(source), out, ckpt, snapshot_every=2)
+    assert os.listdir(os.path.join(out, "snapshots"))
     got = {(r[0], r[1]): r[2] for r in streaming.current_zone_hour_counts(spark, out).collect()}
     expected = duckdb.sql(f"""SELECT pu_location, date_trunc('hour', tpep_pickup_datetime), count(*)
         FROM '{small}/yellow_trips.parquet' GROUP BY 1, 2""").fetchall()

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import as_multiset
 from taxilens import schemas
 from taxilens.functions import labels, money, timefns
 from taxilens.operators import dedup, encoding, geo, impute, outliers, profiling, repair
@@ -366,3 +367,39 @@ def test_exclude_rows_and_small_profiles(spark):
     assert (shape["rows"], shape["columns"]) == (4, 2)
     assert profiling.distinct_count(df, "k").first()[0] == 3
     assert profiling.distinct_values(df, "k").count() == 3
+
+
+def test_refund_mirrors_match_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(400):
+        sign = rng.choice([1.0, -1.0])
+        fare = rng.choice([0.0, 2.5, 7.0, None])
+        tip = rng.choice([0.0, 1.0, None])
+        rows.append((rng.choice(["a", "b", None]), None if fare is None else sign * fare,
+                     None if tip is None else sign * tip, i))
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "k string, fare double, tip double, _order long").repartition(6)
+    got = as_multiset((r["k"], r["fare"], r["tip"]) for r in dedup.drop_refund_mirrors(df, "_order").collect())
+
+    first = {}
+    for k, fare, tip, _ in sorted(rows, key=lambda r: r[3]):
+        key = (k, None if fare is None else abs(fare), None if tip is None else abs(tip))
+        first.setdefault(key, (k, fare, tip))
+    assert got == as_multiset(first.values())
+
+
+def test_materialize_once_rebuilds_an_unfinished_output(spark, tmp_path):
+    from taxilens.sources.sinks import materialize_once
+
+    path = str(tmp_path / "table")
+    spark.range(3).write.parquet(path)
+    os_path = tmp_path / "table" / "_SUCCESS"
+    os_path.unlink()
+    built_rows = spark.range(5)
+    stored, built = materialize_once(spark, path, lambda: built_rows)
+    assert built and stored.count() == 5
+    again, built_again = materialize_once(spark, path, lambda: spark.range(9))
+    assert not built_again and again.count() == 5

@@ -2,7 +2,7 @@
 
 The package turns raw green (CSV-style, text times) and yellow (typed Parquet)
 trip records into cleaned, enriched and encoded tables, and answers the
-project's questions about fares, tips, tolls, routes and demand.
+usual questions about fares, tips, tolls, routes and demand.
 
 Layout:
     functions/  Column -> Column helpers (time parsing, calendar, money, labels)

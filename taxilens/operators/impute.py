@@ -10,7 +10,7 @@ from taxilens.operators.fitting import fit_quantiles
 # Pickup-hour bands and the extra charged in them: (first hour, last hour, extra).
 EXTRA_BY_HOUR = ((16, 19, 1.0), (20, 23, 0.5))
 # Amounts subtracted from the total to recover a missing extra, as the
-# project computes it (fare and MTA tax are not subtracted).
+# cleaning rules compute it (fare and MTA tax are not subtracted).
 EXTRA_RESIDUAL_SUBTRACT = ("improvement_surcharge", "tolls_amount", "tip_amount")
 
 

@@ -88,7 +88,7 @@ def impossible_trip(passengers: Column, fare: Column, tolls: Column, surcharge:
                     distance: Column, seconds: Column, max_passengers: int = 6,
                     max_fare: float = 200.0, max_tolls: float = 50.0,
                     invalid_surcharge: float = -0.3, phantom_max_seconds: int = 0) -> Column:
-    """True for a row the project treats as impossible; a test meeting a null is false."""
+    """True for a row the cleaning treats as impossible; a test meeting a null is false."""
     tests = [
         passengers > max_passengers,
         fare > max_fare,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxilens.functions.money import row_sum
 from taxilens.schemas import MONEY_COMPONENTS, TOTAL, data_columns, double_columns
 
-# Payment types the repair rules treat as paid, spelled as the project's rules
+# Payment types the repair rules treat as paid, spelled as the rules
 # write them ('Credit Card' with a capital C, so 'Credit card' rows are not paid).
 PAID_TYPES = ("Cash", "Credit Card")
 NO_CHARGE = "No charge"

@@ -1,4 +1,4 @@
-"""Readers for the project's tables.
+"""Readers for the trip and zone tables.
 
 A data folder holds one Parquet table per name (`<name>.parquet`, a file or a
 folder of files). Readers can capture each row's place in the input (file path

@@ -252,3 +252,15 @@ def test_partition_profile_covers_every_row(spark, small):
     rows = gr.green_partition_profile(spark, small).collect()
     assert sum(r["rows"] for r in rows) == len(_pandas(small, "green_trips"))
     assert all(r["rows"] > 0 for r in rows)
+
+
+def test_streaming_dedup_with_a_lateness_bound(spark, small, tmp_path):
+    source = tmp_path / "source"
+    _split(spark, f"{small}/yellow_trips.parquet", str(source), 3)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streaming.run_yellow_dedup(spark, str(source), out, ckpt, max_files_per_trigger=1,
+                               lateness="3650 days")
+    stored = spark.read.schema(schemas.YELLOW_SCHEMA).parquet(out)
+    keyed = spark.read.parquet(f"{small}/yellow_trips.parquet") \
+        .filter(F.col(schemas.YELLOW_PICKUP).isNotNull())
+    assert stored.count() == keyed.select(*schemas.YELLOW_TRIP_KEY).distinct().count()

@@ -264,3 +264,22 @@ def test_streaming_dedup_with_a_lateness_bound(spark, small, tmp_path):
     keyed = spark.read.parquet(f"{small}/yellow_trips.parquet") \
         .filter(F.col(schemas.YELLOW_PICKUP).isNotNull())
     assert stored.count() == keyed.select(*schemas.YELLOW_TRIP_KEY).distinct().count()
+
+
+def test_yellow_cleaning_codes_and_rows(spark, small, out_dir):
+    raw = spark.read.parquet(f"{small}/yellow_trips.parquet")
+    cleaned, both, _ = yellow_clean.clean_yellow(raw)
+    frame = both.toPandas()
+    # Codes: rank by descending count over the kept rows, ties by code point, null last.
+    for c in schemas.YELLOW_INDEXED_COLUMNS:
+        counts = frame[c].value_counts()
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+        codes = {v: float(i) for i, (v, _) in enumerate(ranked)}
+        expected = frame[c].map(lambda v: codes.get(v, float(len(codes))) if v is not None
+                                else float(len(codes)))
+        assert (frame[c + "_indexed"] == expected).all()
+    # Rows: every kept row is a whole input row after the fills.
+    base = [c for c in schemas.YELLOW_COLUMNS if c not in schemas.YELLOW_EMPTY_COLUMNS]
+    filled = yellow_clean.fill_missing(raw).select(*base).distinct()
+    assert both.select(*base).exceptAll(filled).count() == 0
+    assert cleaned.count() == raw.select(*schemas.YELLOW_TRIP_KEY).distinct().count()

@@ -67,23 +67,24 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
     return f"{output_base(spark)}/{dataset_name(data_dir)}"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """Reliable checkpoint folder: the session's, or one under the output root.
-
-    The cluster names its shared checkpoint folder in `spark.checkpoint.dir`;
-    it is used as is. Only when the session names none does the library pick
-    a folder under the output root, which lives on the same storage as the
-    outputs.
-    """
+def checkpoint_base(spark: SparkSession) -> str:
+    """Stable reliable folder for checkpoints: `spark.checkpoint.dir` when the
+    session names one (the cluster's shared folder), else `_checkpoints`
+    under the output root. Stream progress lives under it, so it must not
+    change between applications."""
     configured = _conf(spark, "spark.checkpoint.dir")
     if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    chosen = output_base(spark) + "/_checkpoints"
-    spark.sparkContext.setCheckpointDir(chosen)
-    return chosen
+        return configured.rstrip("/")
+    return output_base(spark) + "/_checkpoints"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Makes sure DataFrame checkpoints have a reliable folder and returns
+    its base. A folder the context already has is kept."""
+    base = checkpoint_base(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
 
 
 def build_session(app_name: str = "taxilens", master: str | None = None,

@@ -32,7 +32,7 @@ def stream_locations(spark: SparkSession, data_dir: str, name: str) -> tuple[str
     """(output folder, checkpoint folder) of one stream over one data set."""
     dataset = config.dataset_name(data_dir)
     out = f"{config.output_root(spark, data_dir)}/streams/{name}"
-    checkpoint = f"{config.checkpoint_dir(spark).rstrip('/')}/streams/{dataset}/{name}"
+    checkpoint = f"{config.checkpoint_base(spark)}/streams/{dataset}/{name}"
     return out, checkpoint
 
 

@@ -283,3 +283,9 @@ def test_yellow_cleaning_codes_and_rows(spark, small, out_dir):
     filled = yellow_clean.fill_missing(raw).select(*base).distinct()
     assert both.select(*base).exceptAll(filled).count() == 0
     assert cleaned.count() == raw.select(*schemas.YELLOW_TRIP_KEY).distinct().count()
+
+
+def test_stream_checkpoints_stay_put_across_calls(spark, small, out_dir):
+    first = streaming.stream_locations(spark, small, "x")
+    spark.sparkContext.setCheckpointDir(out_dir + "/elsewhere")
+    assert streaming.stream_locations(spark, small, "x") == first

@@ -289,3 +289,17 @@ def test_stream_checkpoints_stay_put_across_calls(spark, small, out_dir):
     first = streaming.stream_locations(spark, small, "x")
     spark.sparkContext.setCheckpointDir(out_dir + "/elsewhere")
     assert streaming.stream_locations(spark, small, "x") == first
+
+
+def test_end_to_end_outputs(spark, small, out_dir):
+    summary = {r["output"]: r["rows"] for r in green_load.green_end_to_end(spark, small).collect()}
+    cleaned = summary["cleaned"]
+    assert summary["warehouse." + green_load.TRIPS_TABLE] == cleaned > 0
+    assert summary["report.top_tip_zones"] == 30 and summary["report.tolls_by_dropoff_top15"] == 15
+    assert 1 <= summary["report.distance_by_pickup_hour"] <= 24
+    trips = Warehouse(spark, small).read(green_load.TRIPS_TABLE)
+    assert sorted(r["index"] for r in trips.select("index").collect()) == list(range(cleaned))
+    assert {"pu_latitude", "do_longitude", "payment_type_Cash"} <= set(trips.columns)
+    # Rerunning reuses the stored cleaned table and replaces every load.
+    again = {r["output"]: r["rows"] for r in green_load.green_end_to_end(spark, small).collect()}
+    assert again == summary

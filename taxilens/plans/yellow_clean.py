@@ -22,7 +22,7 @@ from taxilens.functions.names import normalize_names
 from taxilens.functions.timefns import duration_seconds, iso_week, total_minutes, weekend_flag
 from taxilens.operators import dedup, encoding
 from taxilens.sources.sinks import Warehouse, write_csv, write_parquet
-from taxilens.sources.tables import read_yellow
+from taxilens.sources.tables import INPUT_ORDER, read_yellow
 
 PICKUP = schemas.YELLOW_PICKUP
 DROPOFF = schemas.YELLOW_DROPOFF
@@ -47,10 +47,12 @@ def add_features(df: DataFrame, pickup: str = PICKUP, dropoff: str = DROPOFF) ->
 
 
 def features_frame(raw: DataFrame) -> DataFrame:
-    """Everything before indexing: renamed, key-deduplicated, empty columns
-    dropped, filled, with features."""
+    """Everything before indexing: renamed, key-deduplicated (the first row
+    in input order when `raw` carries it), empty columns dropped, filled,
+    with features."""
     named = normalize_names(raw)
-    kept = dedup.drop_key_duplicates(named, schemas.YELLOW_TRIP_KEY)
+    order = INPUT_ORDER if INPUT_ORDER in named.columns else None
+    kept = dedup.drop_key_duplicates(named, schemas.YELLOW_TRIP_KEY, order)
     return add_features(fill_missing(kept.drop(*schemas.YELLOW_EMPTY_COLUMNS)))
 
 
@@ -93,7 +95,7 @@ def run_yellow_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
     """Cleans, writes Parquet and the lookup CSV, replaces both warehouse
     tables. Returns (cleaned, lookup) as stored in the warehouse."""
     paths = yellow_paths(spark, data_dir)
-    cleaned, both, _ = clean_yellow(read_yellow(spark, data_dir))
+    cleaned, both, _ = clean_yellow(read_yellow(spark, data_dir, keep_order=True))
     write_parquet(cleaned, paths["clean"])
     warehouse = Warehouse(spark, data_dir)
     stored = warehouse.replace(spark.read.parquet(paths["clean"]), CLEAN_TABLE)
@@ -111,7 +113,7 @@ def yellow_wide_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds only the wide (value, code) lookup of the cleaned yellow table,
     writes it as the lookup CSV and warehouse table, and returns it as stored."""
     paths = yellow_paths(spark, data_dir)
-    _, both, _ = clean_yellow(read_yellow(spark, data_dir))
+    _, both, _ = clean_yellow(read_yellow(spark, data_dir, keep_order=True))
     stored = Warehouse(spark, data_dir).replace(wide_lookup(both), LOOKUP_TABLE)
     write_csv(stored, paths["lookup_csv"])
     return stored

@@ -120,8 +120,18 @@ GROUP BY 1 ORDER BY count DESC, route ASC NULLS LAST LIMIT 1
 
 
 def yellow_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One whole row per trip key (null equal to null)."""
-    return dedup.drop_key_duplicates(read_yellow(spark, data_dir), schemas.YELLOW_TRIP_KEY)
+    """One whole row per trip key (null equal to null): the first in input order."""
+    from taxilens.sources.tables import INPUT_ORDER
+
+    return dedup.drop_key_duplicates(read_yellow(spark, data_dir, keep_order=True),
+                                     schemas.YELLOW_TRIP_KEY, INPUT_ORDER)
+
+
+YELLOW_KEY_DEDUP_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER () AS __rn FROM yellow_trips)
+SELECT {", ".join(schemas.YELLOW_COLUMNS)} FROM (
+  SELECT *, row_number() OVER (PARTITION BY {_KEY_SQL} ORDER BY __rn) AS __k FROM t) WHERE __k = 1
+"""
 
 
 def yellow_key_duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -403,3 +403,10 @@ def test_materialize_once_rebuilds_an_unfinished_output(spark, tmp_path):
     assert built and stored.count() == 5
     again, built_again = materialize_once(spark, path, lambda: spark.range(9))
     assert not built_again and again.count() == 5
+
+
+def test_key_duplicates_keep_first_in_order(spark):
+    df = spark.createDataFrame([("a", 1, "late", 5), ("a", 1, "early", 2), (None, 1, "x", 9),
+                                (None, 1, "y", 3)], "k string, n int, p string, _o long").repartition(3)
+    kept = {(r["k"], r["n"]): r["p"] for r in dedup.drop_key_duplicates(df, ["k", "n"], "_o").collect()}
+    assert kept == {("a", 1): "early", (None, 1): "y"}

@@ -71,6 +71,7 @@ CASES = {
     "yellow_top_weekend_route": (yr.yellow_top_weekend_route, yr.YELLOW_TOP_WEEKEND_ROUTE_SQL),
     "yellow_key_duplicate_count": (yr.yellow_key_duplicate_count, yr.YELLOW_KEY_DUPLICATE_COUNT_SQL),
     "yellow_fill_missing": (yr.yellow_fill_missing, yr.YELLOW_FILL_MISSING_SQL),
+    "yellow_key_dedup": (yr.yellow_key_dedup, yr.YELLOW_KEY_DEDUP_SQL),
     "yellow_features": (yr.yellow_features, yr.YELLOW_FEATURES_SQL),
     "yellow_frequency_codes": (yr.yellow_frequency_codes, yr.YELLOW_FREQUENCY_CODES_SQL),
     "fleet_payment_summary": (yr.fleet_payment_summary, yr.FLEET_PAYMENT_SUMMARY_SQL),

@@ -117,3 +117,29 @@ def yellow_wide_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = Warehouse(spark, data_dir).replace(wide_lookup(both), LOOKUP_TABLE)
     write_csv(stored, paths["lookup_csv"])
     return stored
+
+
+def _code_sql(column: str) -> str:
+    return (f"c_{column} AS (SELECT {column} AS v, row_number() OVER (ORDER BY {column} IS NULL, "
+            f"count(*) DESC, {column}) - 1 AS code FROM f GROUP BY {column})")
+
+
+_KEPT = [c for c in schemas.YELLOW_COLUMNS
+         if c not in schemas.YELLOW_EMPTY_COLUMNS and c not in schemas.YELLOW_INDEXED_COLUMNS]
+_FILLED = [f"coalesce({c}, {v!r}) AS {c}" if isinstance(v, str) else f"coalesce({c}, {v}) AS {c}"
+           for c, v in FILLS.items()]
+
+YELLOW_CLEAN_JOB_SQL = f"""
+WITH t AS (SELECT *, row_number() OVER () AS __rn FROM yellow_trips),
+k AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(schemas.YELLOW_TRIP_KEY)} ORDER BY __rn) AS __k
+  FROM t) WHERE __k = 1),
+f AS (SELECT * EXCLUDE ({", ".join(FILLS)}, __k, __rn), {", ".join(_FILLED)} FROM k),
+{", ".join(_code_sql(c) for c in schemas.YELLOW_INDEXED_COLUMNS)}
+SELECT {", ".join("f." + c for c in _KEPT)},
+  (epoch(f.{DROPOFF}) - epoch(f.{PICKUP})) / 60.0 AS trip_duration_minutes,
+  CAST(CASE WHEN dayofweek(f.{PICKUP}) IN (0, 6) THEN 1 ELSE 0 END AS INTEGER) AS is_weekend,
+  CAST(weekofyear(f.{PICKUP}) AS INTEGER) AS week_number,
+  {", ".join(f"CAST(c_{c}.code AS DOUBLE) AS {c}_indexed" for c in schemas.YELLOW_INDEXED_COLUMNS)}
+FROM f {" ".join(f"LEFT JOIN c_{c} ON f.{c} IS NOT DISTINCT FROM c_{c}.v" for c in schemas.YELLOW_INDEXED_COLUMNS)}
+"""

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from helpers import as_multiset, duck
-from taxilens.plans import green_ingest, green_load
+from taxilens.plans import green_ingest, green_load, yellow_clean
 from taxilens.streaming import jobs as streaming
 from taxilens.tasks import green_cleaning as gc
 from taxilens.tasks import green_reports as gr
@@ -87,6 +87,7 @@ WRITING_CASES = {
     "export_trips_by_month": (green_load.export_trips_by_month, green_load.EXPORT_TRIPS_BY_MONTH_SQL),
     "load_trips_if_absent": (green_load.load_trips_if_absent, green_ingest.GREEN_INGEST_TYPED_SQL),
     "stream_green_ingest": (streaming.stream_green_ingest, green_ingest.GREEN_INGEST_TYPED_SQL),
+    "yellow_clean_job": (yellow_clean.yellow_clean_job, yellow_clean.YELLOW_CLEAN_JOB_SQL),
     "stream_zone_hour_counts": (streaming.stream_zone_hour_counts, streaming.STREAM_ZONE_HOUR_COUNTS_SQL),
 }
 

@@ -143,3 +143,9 @@ SELECT {", ".join("f." + c for c in _KEPT)},
   {", ".join(f"CAST(c_{c}.code AS DOUBLE) AS {c}_indexed" for c in schemas.YELLOW_INDEXED_COLUMNS)}
 FROM f {" ".join(f"LEFT JOIN c_{c} ON f.{c} IS NOT DISTINCT FROM c_{c}.v" for c in schemas.YELLOW_INDEXED_COLUMNS)}
 """
+
+YELLOW_WIDE_LOOKUP_SQL = YELLOW_CLEAN_JOB_SQL.split("\nSELECT ")[0] + f"""
+SELECT DISTINCT {", ".join(f"f.{c}, CAST(c_{c}.code AS DOUBLE) AS {c}_indexed"
+                          for c in schemas.YELLOW_INDEXED_COLUMNS)}
+FROM f {" ".join(f"LEFT JOIN c_{c} ON f.{c} IS NOT DISTINCT FROM c_{c}.v" for c in schemas.YELLOW_INDEXED_COLUMNS)}
+"""

@@ -88,6 +88,7 @@ WRITING_CASES = {
     "load_trips_if_absent": (green_load.load_trips_if_absent, green_ingest.GREEN_INGEST_TYPED_SQL),
     "stream_green_ingest": (streaming.stream_green_ingest, green_ingest.GREEN_INGEST_TYPED_SQL),
     "yellow_clean_job": (yellow_clean.yellow_clean_job, yellow_clean.YELLOW_CLEAN_JOB_SQL),
+    "yellow_wide_lookup": (yellow_clean.yellow_wide_lookup, yellow_clean.YELLOW_WIDE_LOOKUP_SQL),
     "stream_zone_hour_counts": (streaming.stream_zone_hour_counts, streaming.STREAM_ZONE_HOUR_COUNTS_SQL),
 }
 

@@ -303,3 +303,15 @@ def test_end_to_end_outputs(spark, small, out_dir):
     # Rerunning reuses the stored cleaned table and replaces every load.
     again = {r["output"]: r["rows"] for r in green_load.green_end_to_end(spark, small).collect()}
     assert again == summary
+
+
+def test_warehouse_treats_an_unfinished_table_as_absent(spark, small, out_dir):
+    warehouse = Warehouse(spark, small)
+    path = warehouse.path("partial")
+    spark.range(2).write.parquet(path)
+    os.unlink(os.path.join(path, "_SUCCESS"))
+    assert not warehouse.exists("partial")
+    table, created = warehouse.create_if_absent(spark.range(4), "partial")
+    assert created and table.count() == 4
+    table, created = warehouse.create_if_absent(spark.range(9), "partial")
+    assert not created and table.count() == 4

@@ -390,3 +390,36 @@ def treat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     from taxilens.plans.green_ingest import type_green
 
     return outlier_stage(type_green(read_green_raw(spark, data_dir)), GreenFit())
+
+
+def _fenced_sql(column: str, q: str, swapped: bool = False) -> str:
+    low, high = (f"{q}[4]", f"{q}[1]") if swapped else (f"{q}[1]", f"{q}[4]")
+    return (f"CASE WHEN {column} < {q}[2] - 2.5 * ({q}[3] - {q}[2]) THEN {low} "
+            f"WHEN {column} > {q}[3] + 2.5 * ({q}[3] - {q}[2]) THEN {high} ELSE {column} END AS {column}")
+
+
+_PROBS = "[0.1, 0.25, 0.75, 0.9]"
+
+TREAT_OUTLIERS_SQL = f"""
+WITH t AS (SELECT * REPLACE ({_PICKUP_SQL} AS lpep_pickup_datetime, {_DROPOFF_SQL} AS lpep_dropoff_datetime)
+           FROM green_trips WHERE {_PICKUP_SQL} IS NOT NULL AND {_DROPOFF_SQL} IS NOT NULL),
+s1 AS (SELECT * FROM t WHERE NOT coalesce(passenger_count > 6, false)),
+q1 AS (SELECT quantile_cont(trip_distance, {_PROBS}) AS qd FROM s1),
+s2 AS (SELECT s1.* REPLACE ({_fenced_sql("trip_distance", "qd")}) FROM s1, q1),
+s3 AS (SELECT * FROM (
+         SELECT *, CAST(epoch(lpep_dropoff_datetime) - epoch(lpep_pickup_datetime) AS BIGINT) AS __secs
+         FROM s2 WHERE NOT coalesce(fare_amount > 200, false))
+       WHERE NOT coalesce(fare_amount > 0 AND trip_distance = 0 AND __secs = 0, false)),
+q3 AS (SELECT quantile_cont(fare_amount, {_PROBS}) AS qf, quantile_cont(extra, {_PROBS}) AS qe,
+              quantile_cont(tip_amount, {_PROBS}) AS qt,
+              quantile_cont(CASE WHEN tolls_amount <= 50 THEN tolls_amount END, 0.5) AS mt FROM s3),
+s4 AS (SELECT s3.* EXCLUDE (__secs) REPLACE ({_fenced_sql("fare_amount", "qf")},
+                                              {_fenced_sql("extra", "qe", swapped=True)},
+                                              {_fenced_sql("tip_amount", "qt")}),
+              ((__secs % 3600 + 3600) % 3600) / 60.0 AS trip_duration_minutes
+       FROM s3, q3),
+s5 AS (SELECT s4.* REPLACE (CASE WHEN tolls_amount > 10 THEN q3.mt ELSE tolls_amount END AS tolls_amount)
+       FROM s4, q3 WHERE NOT coalesce(tolls_amount > 50, false)),
+s6 AS (SELECT * FROM s5 WHERE NOT coalesce(improvement_surcharge = -0.3, false))
+SELECT * REPLACE (({_SUM_SQL}) AS total_amount) FROM s6
+"""

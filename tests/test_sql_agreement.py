@@ -25,6 +25,7 @@ CASES = {
     "impute_green_missing": (gc.impute_green_missing, gc.IMPUTE_GREEN_MISSING_SQL),
     "outlier_fences": (gc.outlier_fences, gc.OUTLIER_FENCES_SQL),
     "outlier_counts": (gc.outlier_counts, gc.OUTLIER_COUNTS_SQL),
+    "treat_outliers": (gc.treat_outliers, gc.TREAT_OUTLIERS_SQL),
     "replace_outliers_with_percentiles": (gc.replace_outliers_with_percentiles,
                                           gc.REPLACE_OUTLIERS_WITH_PERCENTILES_SQL),
     "drop_impossible_trips": (gc.drop_impossible_trips, gc.DROP_IMPOSSIBLE_TRIPS_SQL),

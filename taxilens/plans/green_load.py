@@ -119,7 +119,7 @@ def green_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean (reusing a complete earlier result), enrich, load trips and lookup
     into the warehouse and write the three report tables.
 
-    Returns (output, path_or_table, rows): one row per output written.
+    Returns (output, location, rows): one row per output written.
     """
     paths = green_paths(spark, data_dir)
     warehouse = Warehouse(spark, data_dir)

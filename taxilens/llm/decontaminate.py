@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WALKS, STEPS, SAMPLED = 12, 24, 4
+WALKS, STEPS, SAMPLED = 12, 16, 4
 MAX_EDITS = 0.2
 MAX_ITEMS = 1_000_000
 CACHE_WORDS = 500_000
@@ -33,19 +33,30 @@ def words(text: str | None, cache: dict) -> np.ndarray:
     return np.array([cache[w] for w in found], dtype=np.uint64)
 
 
-def keys(seq: np.ndarray, starts: np.ndarray, walk: int) -> np.ndarray:
-    """One key per start: words that the walk copies at its sampled steps."""
+def walk_keys(seq: np.ndarray, walk: int, wanted: list[np.ndarray] | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Keys of the words that one walk copies at its sampled steps, after each such step.
+
+    Without `wanted`, the walk starts at the first word only. With it, from every word; a start
+    is given up once its key so far is none of the wanted ones. Returns the keys and the starts left.
+    """
     rng = np.random.default_rng(walk)
-    # Short items end early, so the walk samples steps that a 10-word item reaches.
-    sampled = set(rng.choice(STEPS * 2 // 3, SAMPLED, replace=False).tolist())
-    bits = rng.integers(0, 64, STEPS)
-    at, key = starts.copy(), np.full(len(starts), walk + 1, dtype=np.uint64)
-    for step in range(max(sampled) + 1):
-        here = np.where(at < len(seq), seq[np.minimum(at, len(seq) - 1)], np.uint64(0))
+    # One sampled step is among the first three, so that most starts are given up early.
+    sampled = sorted([int(rng.integers(3)), *(3 + rng.choice(STEPS - 3, SAMPLED - 1, replace=False)).tolist()])
+    bits = rng.integers(0, 64, STEPS).astype(np.uint64)
+    starts = np.arange(len(seq) if wanted else 1)
+    seq = np.concatenate((seq, np.zeros(STEPS, dtype=np.uint64)))
+    at, key, made = starts, np.full(len(starts), walk + 1, dtype=np.uint64), []
+    for step in range(sampled[-1] + 1):
+        here = seq[at]
         if step in sampled:
             key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + here
-        at = at + ((here >> np.uint64(bits[step])) & np.uint64(1)).astype(np.int64)
-    return key
+            if wanted:
+                known = wanted[len(made)]
+                left = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
+                starts, at, key, here = starts[left], at[left], key[left], here[left]
+            made.append(key)
+        at = at + ((here >> bits[step]) & np.uint64(1)).astype(np.int64)
+    return made, starts
 
 
 def edits(item: np.ndarray, window: np.ndarray) -> int:
@@ -71,38 +82,42 @@ def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> Da
     queries = [(int(i), w) for i, t in zip(found["item_id"], found["text"], strict=True) if len(w := words(t, cache))]
     if not queries:
         return docs.select("doc_id", F.lit(None).cast("long").alias("item_id")).where("false")
-    table = [sorted((int(keys(w, np.zeros(1, dtype=np.int64), k)[0]), q) for q, (_, w) in enumerate(queries)) for k in range(WALKS)]
-    sorted_keys = [np.array([k for k, _ in t], dtype=np.uint64) for t in table]
-    owners = [np.array([q for _, q in t]) for t in table]
-    shared = docs.sparkSession.sparkContext.broadcast((queries, sorted_keys, owners))
-
-    def search(seq: np.ndarray) -> set[int]:
-        queries, sorted_keys, owners = shared.value
-        hits: set[int] = set()
-        if not len(seq):
-            return hits
-        starts = np.arange(len(seq))
-        tried = set()
+    wanted, owners = [], []
+    for k in range(WALKS):
+        made = np.array([[x[0] for x in walk_keys(w, k)[0]] for _, w in queries], dtype=np.uint64)
+        wanted.append([np.unique(x) for x in made.T])
+        owners.append({})
+        for q, key in enumerate(made[:, -1].tolist()):
+            owners[-1].setdefault(key, []).append(q)
+    shared = docs.sparkSession.sparkContext.broadcast((queries, wanted, owners))
+
+    def search(texts: list[np.ndarray]) -> set[tuple[int, int]]:
+        """Pairs of a text's place in the list and an item, all texts searched together."""
+        queries, wanted, owners = shared.value
+        ends = np.cumsum([len(t) for t in texts])
+        seq, hits, tried = np.concatenate(texts), set(), set()
         for k in range(WALKS):
-            made = keys(seq, starts, k)
-            lo = np.searchsorted(sorted_keys[k], made)
-            for i in np.flatnonzero(sorted_keys[k][np.minimum(lo, len(sorted_keys[k]) - 1)] == made):
-                for j in range(lo[i], np.searchsorted(sorted_keys[k], made[i], side="right")):
-                    q, at = int(owners[k][j]), int(starts[i])
-                    if q in hits or (q, at) in tried:
+            made, starts = walk_keys(seq, k, wanted[k])
+            places = np.searchsorted(ends, starts, side="right")
+            for key, at, doc in zip(made[-1].tolist(), starts.tolist(), places.tolist(), strict=True):
+                for q in owners[k][key]:
+                    if (doc, q) in hits or (q, at) in tried:
                         continue
                     tried.add((q, at))
                     item = queries[q][1]
                     most = int(max_edits * len(item))
-                    if edits(item, seq[at:at + len(item) + most]) <= most:
-                        hits.add(q)
+                    if edits(item, seq[at:min(ends[doc], at + len(item) + most)]) <= most:
+                        hits.add((doc, q))
         return hits
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache: dict = {}
         for b in batches:
-            out = [(d, shared.value[0][q][0]) for d, t in zip(b["doc_id"], b["text"], strict=True) for q in sorted(search(words(t, cache)))]
-            yield pd.DataFrame(out, columns=["doc_id", "item_id"])
+            for at in range(0, len(b), 200):
+                part = b.iloc[at:at + 200]
+                ids = part["doc_id"].tolist()
+                found = search([words(t, cache) for t in part["text"]])
+                yield pd.DataFrame([(ids[d], shared.value[0][q][0]) for d, q in sorted(found)], columns=["doc_id", "item_id"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, item_id long")
 

@@ -58,7 +58,7 @@ def template_verdicts(df: DataFrame, prior_weight: float = 4.0, alike: float = 2
     Sibling templates, equal but for their first segment, are merged when the difference
     of a branch from its siblings together is below `alike` standard errors. Purity is the
     share of blocked labels, smoothed by the share over all labels. A template without any
-    label keeps the merged branch's purity.
+    label keeps the merged branch's purity; a branch without any is allowed.
     """
     each = df.withColumn("_branch", F.regexp_replace("_template", "^/[^/]*", "/*")) \
         .groupBy("_host", "_branch", "_template") \
@@ -70,7 +70,7 @@ def template_verdicts(df: DataFrame, prior_weight: float = 4.0, alike: float = 2
     pooled = smooth("bb", "nn")
     error = F.sqrt(pooled * (1 - pooled) / F.greatest("n", F.lit(1)))
     purity = F.when((F.col("n") == 0) | (F.abs(smooth("b", "n") - pooled) <= alike * error), pooled).otherwise(smooth("b", "n"))
-    return joined.select("_host", "_template", F.when(purity > most_blocked, "block").otherwise("allow").alias("_learned"))
+    return joined.select("_host", "_template", F.when((F.col("nn") > 0) & (purity > most_blocked), "block").otherwise("allow").alias("_learned"))
 
 
 def judge(df: DataFrame, url: str = "url", rules=RULES) -> DataFrame:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-WALKS, STEPS, SAMPLED = 12, 16, 4
+WALKS, STEPS, SAMPLED = 12, 16, 5
 MAX_EDITS = 0.2
 MAX_ITEMS = 1_000_000
 CACHE_WORDS = 500_000
@@ -96,6 +96,7 @@ def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> Da
         queries, wanted, owners = shared.value
         ends = np.cumsum([len(t) for t in texts])
         seq, hits, tried = np.concatenate(texts), set(), set()
+        distinct = [set(w.tolist()) for _, w in queries]
         for k in range(WALKS):
             made, starts = walk_keys(seq, k, wanted[k])
             places = np.searchsorted(ends, starts, side="right")
@@ -106,7 +107,9 @@ def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> Da
                     tried.add((q, at))
                     item = queries[q][1]
                     most = int(max_edits * len(item))
-                    if edits(item, seq[at:min(ends[doc], at + len(item) + most)]) <= most:
+                    window = seq[at:min(ends[doc], at + len(item) + most)]
+                    # Every item word that the window lacks takes an edit of its own.
+                    if len(distinct[q].difference(window.tolist())) <= most and edits(item, window) <= most:
                         hits.add((doc, q))
         return hits
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact shape of a time text in the green export: 'yyyy-MM-dd HH:mm:ss'.
-TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 SUNDAY, MONDAY, SATURDAY = 1, 2, 7  # dayofweek numbering: 1 = Sunday .. 7 = Saturday
 

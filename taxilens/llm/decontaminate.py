@@ -11,29 +11,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.llm.text import portions, word_hashes
+
 WALKS, STEPS, SAMPLED = 12, 16, 5
 MAX_EDITS = 0.2
 MAX_ITEMS = 1_000_000
-CACHE_WORDS = 500_000
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
 
 
-def words(text: str | None, cache: dict) -> np.ndarray:
-    """Hashes of the text's words in lower case, without ASCII signs."""
-    found = (text or "").lower().encode("utf-8", "surrogatepass").translate(None, SIGNS).split()
-    if len(cache) > CACHE_WORDS:
-        cache.clear()
-    for w in set(found):
-        if w not in cache:
-            cache[w] = xxhash.xxh64_intdigest(w)
-    return np.array([cache[w] for w in found], dtype=np.uint64)
+def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' words in lower case, without ASCII signs, and where each text ends."""
+    return word_hashes([(t or "").lower().encode("utf-8", "surrogatepass").translate(None, SIGNS) for t in texts])
 
 
-def walk_keys(seq: np.ndarray, walk: int, wanted: list[np.ndarray] | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+def walk_keys(seq: np.ndarray, walk: int, wanted: list | None = None) -> tuple[list[np.ndarray], np.ndarray]:
     """Keys of the words that one walk copies at its sampled steps, after each such step.
 
     Without `wanted`, the walk starts at the first word only. With it, from every word; a start
@@ -45,20 +39,36 @@ def walk_keys(seq: np.ndarray, walk: int, wanted: list[np.ndarray] | None = None
     bits = rng.integers(0, 64, STEPS).astype(np.uint64)
     starts = np.arange(len(seq) if wanted else 1)
     seq = np.concatenate((seq, np.zeros(STEPS, dtype=np.uint64)))
-    at, key, made = starts, np.full(len(starts), walk + 1, dtype=np.uint64), []
+    at, key, made = starts, np.array([walk + 1], dtype=np.uint64), []
     for step in range(sampled[-1] + 1):
-        here = seq[at]
+        here = seq[at] if step else seq[:len(at)]
         if step in sampled:
             key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + here
             if wanted:
-                known = wanted[len(made)]
-                left = known[np.minimum(np.searchsorted(known, key), len(known) - 1)] == key
+                left = wanted[len(made)].places(key)
                 starts, at, key, here = starts[left], at[left], key[left], here[left]
             made.append(key)
         at = at + ((here >> bits[step]) & np.uint64(1)).astype(np.int64)
     return made, starts
 
 
+class KeySet:
+    """A set of 64-bit keys that finds its members in long arrays. A table over the keys' leading
+    bits rules out most others before the binary search."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        size = max(16, len(self.keys).bit_length() + 1)
+        self.shift = np.uint64(64 - size)
+        self.table = np.zeros(1 << size, dtype=bool)
+        self.table[self.keys >> self.shift] = True
+
+    def places(self, key: np.ndarray) -> np.ndarray:
+        near = np.flatnonzero(self.table[key >> self.shift])
+        found = np.minimum(np.searchsorted(self.keys, key[near]), len(self.keys) - 1)
+        return near[self.keys[found] == key[near]]
+
+
 def edits(item: np.ndarray, window: np.ndarray) -> int:
     """Fewest word edits that turn the item into a beginning of the window."""
     row, ramp = np.arange(len(window) + 1), np.arange(len(window) + 1)
@@ -78,25 +88,24 @@ def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> Da
     found = items.select("item_id", "text").where("item_id is not null").distinct().limit(MAX_ITEMS + 1).toPandas()
     if len(found) > MAX_ITEMS:
         raise ValueError(f"more than {MAX_ITEMS} benchmark items; pass them in parts")
-    cache: dict = {}
-    queries = [(int(i), w) for i, t in zip(found["item_id"], found["text"], strict=True) if len(w := words(t, cache))]
+    seq, ends = words(found["text"].tolist())
+    queries = [(int(i), w) for i, w in zip(found["item_id"], np.split(seq, ends), strict=False) if len(w)]
     if not queries:
         return docs.select("doc_id", F.lit(None).cast("long").alias("item_id")).where("false")
     wanted, owners = [], []
     for k in range(WALKS):
         made = np.array([[x[0] for x in walk_keys(w, k)[0]] for _, w in queries], dtype=np.uint64)
-        wanted.append([np.unique(x) for x in made.T])
+        wanted.append([KeySet(x) for x in made.T])
         owners.append({})
         for q, key in enumerate(made[:, -1].tolist()):
             owners[-1].setdefault(key, []).append(q)
-    shared = docs.sparkSession.sparkContext.broadcast((queries, wanted, owners))
+    distinct = [np.unique(w) for _, w in queries]
+    shared = docs.sparkSession.sparkContext.broadcast((queries, distinct, wanted, owners))
 
-    def search(texts: list[np.ndarray]) -> set[tuple[int, int]]:
+    def search(seq: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
         """Pairs of a text's place in the list and an item, all texts searched together."""
-        queries, wanted, owners = shared.value
-        ends = np.cumsum([len(t) for t in texts])
-        seq, hits, tried = np.concatenate(texts), set(), set()
-        distinct = [set(w.tolist()) for _, w in queries]
+        queries, distinct, wanted, owners = shared.value
+        hits, tried = set(), set()
         for k in range(WALKS):
             made, starts = walk_keys(seq, k, wanted[k])
             places = np.searchsorted(ends, starts, side="right")
@@ -109,17 +118,15 @@ def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> Da
                     most = int(max_edits * len(item))
                     window = seq[at:min(ends[doc], at + len(item) + most)]
                     # Every item word that the window lacks takes an edit of its own.
-                    if len(distinct[q].difference(window.tolist())) <= most and edits(item, window) <= most:
+                    if np.isin(distinct[q], window, invert=True).sum() <= most and edits(item, window) <= most:
                         hits.add((doc, q))
         return hits
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict = {}
         for b in batches:
-            for at in range(0, len(b), 200):
-                part = b.iloc[at:at + 200]
-                ids = part["doc_id"].tolist()
-                found = search([words(t, cache) for t in part["text"]])
+            for part in portions(b["text"]):
+                ids = b["doc_id"].iloc[part].tolist()
+                found = search(*words(b["text"].iloc[part].tolist()))
                 yield pd.DataFrame([(ids[d], shared.value[0][q][0]) for d, q in sorted(found)], columns=["doc_id", "item_id"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, item_id long")

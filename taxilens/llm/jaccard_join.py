@@ -11,41 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens import config
+from taxilens.llm.text import portions, word_hashes
 
 BUCKET_BITS = 18
-CACHE_WORDS = 500_000
+RANGE_BITS = 5
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB], dtype=np.uint64)
 
 
-def shingles(text: str | None, cache: dict, size: int) -> np.ndarray:
-    """Distinct 64-bit hashes of the text's word shingles, ASCII letters in lower case.
+def shingles(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
+    """For each text the distinct 64-bit hashes of its word shingles, ASCII letters in lower case.
     A shorter text is one shingle; a text without words has none."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.empty(0, dtype=np.uint64)
-    if len(cache) > CACHE_WORDS:
-        cache.clear()
-    for w in set(words):
-        if w not in cache:
-            cache[w] = xxhash.xxh64_intdigest(w)
-    h, n = np.array([cache[w] for w in words], dtype=np.uint64), min(size, len(words))
-    out = np.full(len(h) - n + 1, n, dtype=np.uint64)
-    for i in range(n):
-        out = (out ^ (out >> np.uint64(31))) * _MIX[i % 6] + h[i: len(h) - n + 1 + i]
-    out = (out ^ (out >> np.uint64(32))) * _MIX[0]
-    return np.unique(out ^ (out >> np.uint64(29)))
+    hashes, ends = word_hashes([(t or "").encode("utf-8", "surrogatepass").lower() for t in texts])
+    for h in np.split(hashes, ends)[:len(texts)]:
+        n = min(size, len(h))
+        out = np.full(len(h) - n + 1 if n else 0, n, dtype=np.uint64)
+        for i in range(n):
+            out = (out ^ (out >> np.uint64(31))) * _MIX[i % 6] + h[i: len(h) - n + 1 + i]
+        out = (out ^ (out >> np.uint64(32))) * _MIX[0]
+        yield np.unique(out ^ (out >> np.uint64(29)))
 
 
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How many shingles fall into each hash bucket, over all texts. The table has a fixed size;
     it only orders shingles, so sharing a bucket costs time, never a link."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict = {}
         total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for b in batches:
-            for t in b["text"]:
-                np.add.at(total, (shingles(t, cache, size) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
+            for part in portions(b["text"]):
+                for x in shingles(b["text"].iloc[part].tolist(), size):
+                    np.add.at(total, (x >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
         at = np.flatnonzero(total)
         yield pd.DataFrame({"bucket": at, "n": total[at]})
 
@@ -75,7 +70,7 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
 
     Two texts link when 100 * shared shingles >= percent * all their shingles. Texts with equal
     sets count as one. Candidates share a shingle of their prefixes, the rarest ones, and pass
-    the length and positional filters. First each bucket's members are compared with its
+    the length, positional and suffix filters. First each bucket's members are compared with its
     smallest id; then only members of different groups are compared with one another, so a
     large group of copies is not expanded into pairs. No link between groups is lost.
     """
@@ -85,19 +80,18 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     weight = spark.sparkContext.broadcast(_frequencies(docs, size))
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache: dict = {}
         for b in batches:
-            for at in range(0, len(b), 500):
-                part, rows = b.iloc[at:at + 500], []
-                for t in part["text"]:
-                    x = shingles(t, cache, size)
+            for place in portions(b["text"]):
+                part, rows = b.iloc[place], []
+                for x in shingles(part["text"].tolist(), size):
                     x = x[np.lexsort((x, weight.value[(x >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))]
                     p = len(x) - -(-percent * len(x) // 100) + 1 if len(x) else 0
-                    rows.append((len(x), xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63), x[:p].view(np.int64)))
+                    rows.append((len(x), xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63), x[:p].view(np.int64),
+                                 np.bincount((x >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS)))
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [r[0] for r in rows],
-                                    "sig": [r[1] for r in rows], "prefix": [r[2] for r in rows]})
+                                    "sig": [r[1] for r in rows], "prefix": [r[2] for r in rows], "ranges": [r[3] for r in rows]})
 
-    sets = docs.mapInPandas(prefixes, "doc_id long, n int, sig long, prefix array<long>").checkpoint()
+    sets = docs.mapInPandas(prefixes, "doc_id long, n int, sig long, prefix array<long>, ranges array<int>").checkpoint()
     classes = sets.where("n > 0").groupBy("n", "sig").agg(F.min("doc_id").alias("rep"))
     reps = sets.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     posts = reps.select("doc_id", "n", F.posexplode("prefix").alias("i", "gram"))
@@ -108,19 +102,25 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
         most = F.least(i, j) + 1 + F.least(n - i, m - j) - 1
         return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
+    def close(pairs: DataFrame) -> DataFrame:
+        """The suffix filter: sets differ in at least as many shingles as their counts per hash range do."""
+        side = lambda key, n, ranges: reps.select(F.col("doc_id").alias(key), F.col("n").alias(n), F.col("ranges").alias(ranges))
+        apart = F.aggregate(F.zip_with("p", "q", lambda s, t: F.abs(s - t)), F.lit(0), lambda total, d: total + d)
+        return pairs.join(side("a", "n", "p"), "a").join(side("b", "m", "q"), "b") \
+            .where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b")
+
     def verified(pairs: DataFrame) -> DataFrame:
         def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            cache: dict = {}
             for b in batches:
                 keep = []
                 for s, t in zip(b["s"], b["t"], strict=True):
-                    x, y = shingles(s, cache, size), shingles(t, cache, size)
+                    x, y = shingles([s, t], size)
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     keep.append(100 * both >= percent * (len(x) + len(y) - both))
                 yield b.loc[keep, ["a", "b"]]
 
         texts = docs.withColumnRenamed("doc_id", "a")
-        return pairs.join(texts.withColumnRenamed("text", "s"), "a") \
+        return close(pairs).join(texts.withColumnRenamed("text", "s"), "a") \
             .join(texts.select(F.col("a").alias("b"), F.col("text").alias("t")), "b") \
             .select("a", "b", "s", "t").mapInPandas(check, "a long, b long").checkpoint()
 

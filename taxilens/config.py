@@ -6,6 +6,7 @@ code runs on a laptop and on a cluster whose warehouse lives on shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from urllib.parse import urlparse
 
@@ -58,8 +59,10 @@ def output_base(spark: SparkSession) -> str:
 
 
 def dataset_name(data_dir: str) -> str:
-    """Name of a data set: the last element of its folder path."""
-    return os.path.basename(os.path.normpath(_strip_file_scheme(data_dir))) or "data"
+    """Name of a data set: the last element of its folder path, and a checksum of the whole
+    path, so that folders of the same name elsewhere have outputs of their own."""
+    path = os.path.normpath(_strip_file_scheme(data_dir))
+    return f"{os.path.basename(path) or 'data'}-{hashlib.sha256(path.encode()).hexdigest()[:12]}"
 
 
 def output_root(spark: SparkSession, data_dir: str) -> str:

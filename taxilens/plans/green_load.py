@@ -11,10 +11,11 @@ from taxilens.operators import encoding, geo
 from taxilens.operators.rows import gap_free_index
 from taxilens.plans.green_clean import ZONE_COLUMNS, clean_green
 from taxilens.plans.green_ingest import type_green
+from taxilens.sources.fs import version
 from taxilens.sources.sinks import (
-    Warehouse, flatten_for_files, materialize_once, write_csv, write_parquet,
+    Warehouse, add_build, flatten_for_files, latest_build, materialize_once, write_csv, write_parquet,
 )
-from taxilens.sources.tables import INPUT_ORDER, read_green_raw, read_zones
+from taxilens.sources.tables import GREEN_TRIPS, INPUT_ORDER, read_green_raw, read_zones, table_path
 
 COORDINATE_COLUMNS = {"pu_location": "pu_coordinates", "do_location": "do_coordinates"}
 TRIPS_TABLE = "green_trips_clean"
@@ -23,9 +24,12 @@ TYPED_TABLE = "green_trips_typed"
 
 
 def green_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Output folders of the green jobs. Builds of the cleaned table and its lookup lie under the
+    version of the trips they were made from, so changed trips are cleaned anew."""
     root = f"{config.output_root(spark, data_dir)}/green"
-    return {name: f"{root}/{name}" for name in
-            ("clean", "lookup", "enriched", "enriched_csv", "by_month", "reports")}
+    trips = version(spark, table_path(data_dir, GREEN_TRIPS))
+    return {name: f"{root}/{name}" for name in ("enriched", "enriched_csv", "by_month", "reports")} \
+        | {name: f"{root}/{name}/{trips}" for name in ("clean", "lookup")}
 
 
 def gazetteer(zones: DataFrame) -> DataFrame:
@@ -39,15 +43,15 @@ def zone_lookup(cleaned: DataFrame) -> DataFrame:
 
 
 def extract_clean(spark: SparkSession, raw: DataFrame, clean_out: str, lookup_out: str):
-    """Reuses a complete stored cleaned output, else cleans and stores it;
-    always rebuilds the zone lookup from what is stored.
+    """Reuses a complete stored cleaned output, else cleans and stores it; the
+    same holds for its zone lookup. With both stored, nothing is written.
 
     Completeness is checked before anything is fitted, so a rerun after a
     finished write costs one read. Returns (cleaned, lookup, built).
     """
     cleaned, built = materialize_once(spark, clean_out, lambda: clean_green(raw)[0])
-    write_parquet(zone_lookup(cleaned), lookup_out)
-    return cleaned, spark.read.parquet(lookup_out), built
+    lookup, _ = materialize_once(spark, lookup_out, lambda: zone_lookup(cleaned))
+    return cleaned, lookup, built
 
 
 def enrich(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -77,9 +81,8 @@ def green_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     its zone lookup, and returns the cleaned table as stored."""
     paths = green_paths(spark, data_dir)
     cleaned, _ = clean_green(read_green_raw(spark, data_dir, keep_order=True))
-    write_parquet(cleaned, paths["clean"])
-    stored = spark.read.parquet(paths["clean"])
-    write_parquet(zone_lookup(stored), paths["lookup"])
+    stored = spark.read.parquet(add_build(cleaned, paths["clean"]))
+    add_build(zone_lookup(stored), paths["lookup"])
     return stored
 
 
@@ -131,7 +134,7 @@ def green_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
              "trip_distance", "total_amount"]
     trips = load_indexed(warehouse, enriched, TRIPS_TABLE, order)
     lookup_table = load_indexed(warehouse, lookup, LOOKUP_TABLE, ["column_name", "imputed_value"])
-    written = [("cleaned", paths["clean"], cleaned.count()),
+    written = [("cleaned", latest_build(spark, paths["clean"]), cleaned.count()),
                ("warehouse." + TRIPS_TABLE, warehouse.path(TRIPS_TABLE), trips.count()),
                ("warehouse." + LOOKUP_TABLE, warehouse.path(LOOKUP_TABLE), lookup_table.count())]
     for name, frame in report_frames(cleaned).items():

@@ -3,6 +3,8 @@ the cluster can read (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -34,3 +36,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A checksum over the names, sizes and times of the files at `path`; it changes with the input."""
+    hadoop_path, fs = _path_and_fs(spark, path)
+    files, found = fs.listFiles(hadoop_path, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]

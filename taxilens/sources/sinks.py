@@ -1,18 +1,22 @@
 """Sinks: Parquet and CSV files, report tables and the warehouse.
 
-Writes replace their target. Every write goes through Spark's commit
+Writes replace their target, but for builds, which are added beside earlier ones. Every write goes through Spark's commit
 protocol, so a reader never sees a half-written output as complete and a
 failed job can simply be rerun.
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens import config
-from taxilens.sources.fs import is_committed
+from taxilens.sources.fs import child_names, is_committed
 
 
 def flatten_for_files(df: DataFrame) -> DataFrame:
@@ -64,17 +68,32 @@ def write_report_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def materialize_once(spark: SparkSession, path: str, build, fmt: str = "parquet") -> tuple[DataFrame, bool]:
-    """Reuses a complete stored output, else builds and stores it.
+def add_build(df: DataFrame, path: str) -> str:
+    """Writes `df` as a new build, a folder of its own under `path`, and returns that folder.
+    Earlier builds stay, so whoever reads one is not disturbed."""
+    folder = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(folder)
+    return folder
+
+
+def latest_build(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest finished build under `path`, if there is any."""
+    names = sorted((n for n in child_names(spark, path) if re.match(r"\d{20}-", n)), reverse=True)
+    return next((f"{path}/{n}" for n in names if is_committed(spark, f"{path}/{n}")), None)
+
+
+def materialize_once(spark: SparkSession, path: str, build) -> tuple[DataFrame, bool]:
+    """Reuses the newest finished build under `path`, else builds and stores one.
 
-    Completeness is the `_SUCCESS` marker of a finished write, checked before
-    anything is computed. Returns the stored output and whether it was built.
+    A build is finished once its `_SUCCESS` marker exists, which is checked before anything is
+    computed. Jobs that build at the same time write to folders of their own. Returns the stored
+    output and whether it was built.
     """
-    built = False
-    if not is_committed(spark, path):
-        write_parquet(build(), path)
-        built = True
-    return spark.read.format(fmt).load(path), built
+    folder = latest_build(spark, path)
+    built = folder is None
+    if built:
+        folder = add_build(build(), path)
+    return spark.read.parquet(folder), built
 
 
 class Warehouse:

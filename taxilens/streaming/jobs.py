@@ -65,25 +65,13 @@ def run_green_ingest(spark: SparkSession, source: str, out: str, checkpoint: str
 
 
 def run_yellow_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     trigger: dict | None = None, max_files_per_trigger: int | None = None,
-                     lateness: str | None = None) -> None:
+                     trigger: dict | None = None, max_files_per_trigger: int | None = None) -> None:
     """Streams yellow files into `out`, appending only keys not seen before.
 
-    By default every key seen stays in state, so a repeat is dropped however
-    late it arrives. A deployment that can bound lateness passes it (for
-    example '3 days'): keys then leave the state once the pickup watermark
-    has passed them by that much, and a repeat arriving later than that is
-    no longer recognised.
+    Every key seen stays in state, so a repeat is dropped however late it arrives.
     """
     trips = stream_reader(spark, source, schemas.YELLOW_SCHEMA, max_files_per_trigger)
-    keys = list(schemas.YELLOW_TRIP_KEY)
-    if lateness is None:
-        first = trips.dropDuplicates(keys)
-    else:
-        # Watermarks run on zoned timestamps; the wall-clock pickup is read as one.
-        timed = trips.withColumn("__event_time", F.col(schemas.YELLOW_PICKUP).cast("timestamp"))
-        first = timed.withWatermark("__event_time", lateness) \
-            .dropDuplicatesWithinWatermark(keys).drop("__event_time")
+    first = trips.dropDuplicates(list(schemas.YELLOW_TRIP_KEY))
     query = first.writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint).option("path", out) \
         .trigger(**(trigger or {"availableNow": True})).start()

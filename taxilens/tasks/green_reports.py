@@ -355,8 +355,10 @@ FROM green_trips WHERE {_PICKUP_SQL} IS NOT NULL GROUP BY 1
 def zone_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green pickups per pickup zone and clock hour (null zone is a group)."""
     trips = read_green_raw(spark, data_dir)
-    hourly = trips.select("pu_location", F.date_trunc("hour", green_pickup()).cast("timestamp_ntz")
-                          .alias("window_start")).filter(F.col("window_start").isNotNull())
+    at = green_pickup()
+    # Not date_trunc: it passes through the session's time zone, where an hour may be missing.
+    past_hour = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(at), F.second(at))
+    hourly = trips.select("pu_location", (at - past_hour).alias("window_start")).filter(F.col("window_start").isNotNull())
     return count_by(hourly, ["pu_location", "window_start"])
 
 

@@ -4,6 +4,7 @@ brute-force computations, round trips and laws over the smallest tables."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pandas as pd
@@ -13,8 +14,9 @@ from pyspark.sql import types as T
 
 from taxilens import schemas
 from taxilens.plans import green_clean, green_ingest, green_load, yellow_clean
-from taxilens.sources.sinks import Warehouse
+from taxilens.sources.sinks import Warehouse, latest_build
 from taxilens.streaming import jobs as streaming
+from taxilens.tasks import clean_sql
 from taxilens.tasks import green_cleaning as gc
 from taxilens.tasks import green_reports as gr
 from taxilens.tasks import yellow_reports as yr
@@ -91,7 +93,7 @@ def test_green_clean_job_laws(spark, small, out_dir):
     assert set(rows["day_type"].unique()) <= {"Weekend", "Normal day"}
     for col in ("ehail_fee", "congestion_surcharge"):
         assert col not in rows.columns
-    lookup = spark.read.parquet(green_load.green_paths(spark, small)["lookup"]).toPandas()
+    lookup = spark.read.parquet(latest_build(spark, green_load.green_paths(spark, small)["lookup"])).toPandas()
     pu = lookup[lookup["column_name"] == "pu_location"].set_index("original_value")["imputed_value"]
     known = rows.dropna(subset=["pu_location"])
     assert (known["pu_location"].map(pu) == known["pickup_loc_encoded"]).all()
@@ -122,6 +124,25 @@ def test_extract_clean_reuses_complete_output(spark, small, out_dir):
         second.select("do_location").distinct().dropna().count()
 
 
+def test_questions_asked_together_on_a_fresh_folder(spark, small, out_dir):
+    asked = (clean_sql.clean_worst_tip_zone, clean_sql.clean_best_tip_zone, green_load.green_clean_job)
+    with ThreadPoolExecutor(len(asked)) as pool:
+        found = list(pool.map(lambda ask: ask(spark, small).count(), asked))
+    assert found[:2] == [1, 1] and found[2] > 1
+
+
+def test_folders_of_one_name_have_their_own_outputs(spark, small, out_dir, tmp_path):
+    trips = spark.read.parquet(f"{small}/green_trips.parquet")
+    for folder, rows in (("a", 5), ("b", 8)):
+        source = str(tmp_path / folder / "trips")
+        trips.where("lpep_pickup_datetime != '' and lpep_dropoff_datetime != ''").limit(rows) \
+            .write.parquet(f"{source}/green_trips.parquet")
+        assert green_load.load_trips_if_absent(spark, source).count() == rows
+    before = green_load.green_paths(spark, source)["clean"]
+    trips.limit(9).write.mode("overwrite").parquet(f"{source}/green_trips.parquet")
+    assert green_load.green_paths(spark, source)["clean"] != before
+
+
 def test_warehouse_load_index_follows_input_order(spark, small, out_dir):
     stored = green_load.green_warehouse_load(spark, small).orderBy("index").toPandas()
     raw = _pandas(small, "green_trips")
@@ -254,15 +275,23 @@ def test_partition_profile_covers_every_row(spark, small):
     assert all(r["rows"] > 0 for r in rows)
 
 
-def test_streaming_dedup_with_a_lateness_bound(spark, small, tmp_path):
+def test_zone_hours_where_clocks_change(spark, small):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    expected = sorted(map(str, gr.zone_hour_demand(spark, small).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert sorted(map(str, gr.zone_hour_demand(spark, small).collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_streaming_dedup_over_several_batches(spark, small, tmp_path):
     source = tmp_path / "source"
     _split(spark, f"{small}/yellow_trips.parquet", str(source), 3)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    streaming.run_yellow_dedup(spark, str(source), out, ckpt, max_files_per_trigger=1,
-                               lateness="3650 days")
+    streaming.run_yellow_dedup(spark, str(source), out, ckpt, max_files_per_trigger=1)
     stored = spark.read.schema(schemas.YELLOW_SCHEMA).parquet(out)
-    keyed = spark.read.parquet(f"{small}/yellow_trips.parquet") \
-        .filter(F.col(schemas.YELLOW_PICKUP).isNotNull())
+    keyed = spark.read.parquet(f"{small}/yellow_trips.parquet")
     assert stored.count() == keyed.select(*schemas.YELLOW_TRIP_KEY).distinct().count()
 
 

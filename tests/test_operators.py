@@ -4,6 +4,7 @@ ties, repeated rows and signs."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -392,12 +393,10 @@ def test_refund_mirrors_match_brute_force(spark):
 
 
 def test_materialize_once_rebuilds_an_unfinished_output(spark, tmp_path):
-    from taxilens.sources.sinks import materialize_once
+    from taxilens.sources.sinks import add_build, materialize_once
 
     path = str(tmp_path / "table")
-    spark.range(3).write.parquet(path)
-    os_path = tmp_path / "table" / "_SUCCESS"
-    os_path.unlink()
+    (Path(add_build(spark.range(3), path)) / "_SUCCESS").unlink()
     built_rows = spark.range(5)
     stored, built = materialize_once(spark, path, lambda: built_rows)
     assert built and stored.count() == 5

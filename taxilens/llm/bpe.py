@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taxilens.llm.text import WORDS
+
 LEAF_CHARS = 30_000
+CACHE_WORDS = 500_000
 FILE = "word_bpe_49k.json"
 
 
@@ -70,6 +75,20 @@ def encode(tokenizer, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
     return tree(0, len(text))[0]
 
 
+def encode_words(tokenizer, texts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
+    """Token ids of each whole text, put together from those of its words.
+
+    No token of this vocabulary crosses white space, so every distinct word is encoded once
+    and kept in `known`.
+    """
+    words = [re.findall(WORDS, x) for x in texts]
+    if len(known) > CACHE_WORDS:
+        known.clear()
+    fresh = list({w for x in words for w in x} - known.keys())
+    known.update(zip(fresh, (x.ids for x in tokenizer.encode_batch_fast(fresh, add_special_tokens=False)), strict=True))
+    return [list(chain.from_iterable(map(known.__getitem__, x))) for x in words]
+
+
 def with_tokens(df: DataFrame, path: str, text: str = "text", ids: bool = True) -> DataFrame:
     """Adds `_bpe`: the ids (unless `ids` is false), their number and digest, and the digest
     of the decoded text. A null text is encoded as the empty one."""
@@ -77,14 +96,13 @@ def with_tokens(df: DataFrame, path: str, text: str = "text", ids: bool = True)
 
     @F.pandas_udf(kind)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer = load(path)
+        tokenizer, known = load(path), {}
         for batch in batches:
             rows = []
             for at in range(0, len(batch), 256):
                 texts = [x or "" for x in batch.iloc[at:at + 256]]
                 short = [i for i, x in enumerate(texts) if len(x) <= LEAF_CHARS]
-                found = dict(zip(short, (x.ids for x in tokenizer.encode_batch(
-                    [texts[i] for i in short], add_special_tokens=False)), strict=True))
+                found = dict(zip(short, encode_words(tokenizer, [texts[i] for i in short], known), strict=True))
                 every = [found[i] if i in found else encode(tokenizer, x).tolist() for i, x in enumerate(texts)]
                 decoded = tokenizer.decode_batch(every, skip_special_tokens=False)
                 rows += [(len(x), hashlib.sha256(np.array(x, dtype="<u4").tobytes()).hexdigest(),

@@ -50,19 +50,23 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     return out
 
 
-def components(links: DataFrame) -> DataFrame:
-    """Smallest id reachable from each id of `a`-`b` links, as (id, component)."""
+def components(links: DataFrame, steps: int | None = None) -> DataFrame:
+    """Smallest id reachable from each id of `a`-`b` links, as (id, component).
+
+    With `steps`, labels are passed on so many times only: equal labels still mean one component.
+    """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.min("a")).alias("c")).checkpoint()
-    while True:
+    while steps != 0:
         near = both.join(labels.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.min("c").alias("m"))
         lower = labels.join(near, "id").select("id", F.least("c", "m").alias("m"), F.col("c").alias("old"))
         jump = labels.select(F.col("id").alias("m"), F.col("c").alias("further"))
         new = lower.join(jump, "m", "left").select("id", F.least("m", "further").alias("c"), "old").checkpoint()
-        changed = new.where("c != old").limit(1).count()
         labels = new.select("id", "c")
-        if not changed:
-            return labels.withColumnRenamed("c", "component")
+        steps = steps and steps - 1
+        if steps is None and not new.where("c != old").limit(1).count():
+            break
+    return labels.withColumnRenamed("c", "component")
 
 
 def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -87,11 +91,12 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                     x = x[np.lexsort((x, weight.value[(x >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))]
                     p = len(x) - -(-percent * len(x) // 100) + 1 if len(x) else 0
                     rows.append((len(x), xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63), x[:p].view(np.int64),
-                                 np.bincount((x >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS)))
+                                 np.minimum(np.bincount((x >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS),
+                                            32_767).astype(np.int16)))
                 yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [r[0] for r in rows],
                                     "sig": [r[1] for r in rows], "prefix": [r[2] for r in rows], "ranges": [r[3] for r in rows]})
 
-    sets = docs.mapInPandas(prefixes, "doc_id long, n int, sig long, prefix array<long>, ranges array<int>").checkpoint()
+    sets = docs.mapInPandas(prefixes, "doc_id long, n int, sig long, prefix array<long>, ranges array<smallint>").checkpoint()
     classes = sets.where("n > 0").groupBy("n", "sig").agg(F.min("doc_id").alias("rep"))
     reps = sets.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     posts = reps.select("doc_id", "n", F.posexplode("prefix").alias("i", "gram"))
@@ -99,15 +104,13 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                         .where("k > 1"), "gram").drop("k").checkpoint()
 
     def could(n, i, m, j):
-        most = F.least(i, j) + 1 + F.least(n - i, m - j) - 1
+        most = F.least(i, j) + F.least(n - i, m - j)
         return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
-    def close(pairs: DataFrame) -> DataFrame:
+    def close(n, p, m, q):
         """The suffix filter: sets differ in at least as many shingles as their counts per hash range do."""
-        side = lambda key, n, ranges: reps.select(F.col("doc_id").alias(key), F.col("n").alias(n), F.col("ranges").alias(ranges))
-        apart = F.aggregate(F.zip_with("p", "q", lambda s, t: F.abs(s - t)), F.lit(0), lambda total, d: total + d)
-        return pairs.join(side("a", "n", "p"), "a").join(side("b", "m", "q"), "b") \
-            .where((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("m"))).select("a", "b")
+        apart = F.aggregate(F.zip_with(p, q, lambda s, t: F.abs(s - t)), F.lit(0), lambda total, d: total + d)
+        return (100 + percent) * apart <= (100 - percent) * (n + m)
 
     def verified(pairs: DataFrame) -> DataFrame:
         def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,24 +123,26 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                 yield b.loc[keep, ["a", "b"]]
 
         texts = docs.withColumnRenamed("doc_id", "a")
-        return close(pairs).join(texts.withColumnRenamed("text", "s"), "a") \
+        return pairs.join(texts.withColumnRenamed("text", "s"), "a") \
             .join(texts.select(F.col("a").alias("b"), F.col("text").alias("t")), "b") \
             .select("a", "b", "s", "t").mapInPandas(check, "a long, b long").checkpoint()
 
     f = F.col("first")
     stars = shared.where((F.col("doc_id") != f["doc_id"]) & could(F.col("n"), F.col("i"), f["n"], f["i"])) \
         .select(f["doc_id"].alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = verified(stars)
-    known = components(links)
+    side = lambda key, n, ranges: reps.select(F.col("doc_id").alias(key), F.col("n").alias(n), F.col("ranges").alias(ranges))
+    links = verified(stars.join(side("a", "n", "p"), "a").join(side("b", "m", "q"), "b").where(close(*map(F.col, "npmq"))).select("a", "b"))
+    known = components(links, steps=1)
     marked = shared.drop("first").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-        .withColumn("c", F.coalesce("component", "doc_id")).drop("component")
+        .withColumn("c", F.coalesce("component", "doc_id")).drop("component") \
+        .join(reps.select("doc_id", "ranges"), "doc_id")
     mixed = marked.groupBy("gram").agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.count("*").alias("k")).where("lo < hi and k > 2")
     open_ = marked.join(mixed.select("gram"), "gram")
     x, y = open_.alias("x"), open_.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c"))
-                  & could(F.col("x.n"), F.col("x.i"), F.col("y.n"), F.col("y.i"))) \
+                  & could(*map(F.col, ("x.n", "x.i", "y.n", "y.i"))) & close(*map(F.col, ("x.n", "x.ranges", "y.n", "y.ranges")))) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    final = components(links.union(verified(rest)))
+    final = components(links.union(verified(rest)).union(known.where("id != component").select("component", "id")))
     top = classes.join(final.withColumnRenamed("id", "rep"), "rep", "left") \
         .select("n", "sig", F.coalesce("component", "rep").alias("component_id"))
     return sets.select("doc_id", "n", "sig").join(top, ["n", "sig"], "left") \

@@ -21,3 +21,8 @@ def normalize_names(df: DataFrame) -> DataFrame:
             seen.add(n)
         raise ValueError(f"normalized column names collide: {sorted(set(clash))}")
     return df.toDF(*new)
+
+
+def quoted(name: str) -> str:
+    """The column name for use in `F.col`, so that dots and backticks in it are taken as they are."""
+    return "`" + name.replace("`", "``") + "`"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilens.config import vocabulary_max_values
+from taxilens.functions.names import quoted
 from taxilens.operators.joins import bounded_broadcast
 
 
@@ -55,14 +56,19 @@ def one_hot(df: DataFrame, vocabularies: dict[str, list[str]]) -> DataFrame:
     `<column>_<value>` with the value verbatim. Flags follow the remaining
     columns, column by column in vocabulary order and values sorted; no level
     is dropped, a null sets every flag false, and a value outside the
-    vocabulary sets none."""
-    names = [one_hot_name(c, v) for c, vals in vocabularies.items() for v in sorted(vals)]
-    lowered = [n.lower() for n in names]
-    if len(set(lowered)) != len(lowered) or set(lowered) & {c.lower() for c in df.columns}:
-        raise ValueError("one-hot column names collide")
-    keep = [F.col(c) for c in df.columns if c not in vocabularies]
-    flags = [F.col(c).eqNullSafe(F.lit(v)).alias(one_hot_name(c, v))
-             for c, vals in vocabularies.items() for v in sorted(vals)]
+    vocabulary sets none. A name already taken, letter case aside, gets the
+    first free suffix `_2`, `_3` and so on."""
+    keep = [F.col(quoted(c)) for c in df.columns if c not in vocabularies]
+    taken = {c.lower() for c in df.columns}
+    flags = []
+    for c, values in vocabularies.items():
+        for v in sorted(values):
+            name, n = one_hot_name(c, v), 1
+            while name.lower() in taken:
+                n += 1
+                name = f"{one_hot_name(c, v)}_{n}"
+            taken.add(name.lower())
+            flags.append(F.col(quoted(c)).eqNullSafe(F.lit(v)).alias(name))
     return df.select(*keep, *flags)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilens.functions.labels import coordinate_pair
+from taxilens.functions.names import quoted
 from taxilens.operators.joins import bounded_broadcast
 
 
@@ -28,7 +29,7 @@ def add_coordinates(df: DataFrame, gazetteer: DataFrame, columns: dict[str, str]
     out = df
     for i, (zone_col, out_col) in enumerate(columns.items()):
         side = table.alias(f"__g{i}")
-        kept = [out[c] for c in out.columns]
+        kept = [out[quoted(c)] for c in out.columns]
         out = out.join(side, out[zone_col] == F.col(f"__g{i}.location"), "left") \
             .select(*kept, F.col(f"__g{i}.coordinates").alias(out_col))
     return out

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilens import config
+from taxilens.functions.names import quoted
 from taxilens.sources.fs import child_names, is_committed
 
 
@@ -27,11 +28,11 @@ def flatten_for_files(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         if isinstance(f.dataType, T.StructType):
             prefix = f.name.replace("_coordinates", "")
-            cols += [F.col(f.name)[s.name].alias(f"{prefix}_{s.name}") for s in f.dataType.fields]
+            cols += [F.col(quoted(f.name))[s.name].alias(f"{prefix}_{s.name}") for s in f.dataType.fields]
         elif isinstance(f.dataType, T.DayTimeIntervalType):
-            cols.append(F.col(f.name).cast("bigint").alias(f.name))
+            cols.append(F.col(quoted(f.name)).cast("bigint").alias(f.name))
         else:
-            cols.append(F.col(f.name))
+            cols.append(F.col(quoted(f.name)))
     return df.select(*cols)
 
 

@@ -409,3 +409,18 @@ def test_key_duplicates_keep_first_in_order(spark):
                                 (None, 1, "y", 3)], "k string, n int, p string, _o long").repartition(3)
     kept = {(r["k"], r["n"]): r["p"] for r in dedup.drop_key_duplicates(df, ["k", "n"], "_o").collect()}
     assert kept == {("a", 1): "early", (None, 1): "y"}
+
+
+def test_one_hot_names_with_signs_or_other_case(spark, tmp_path):
+    from taxilens.operators.geo import add_coordinates
+    from taxilens.sources.sinks import write_csv
+
+    rows = [("cash", "A"), ("Cash", "B"), ("Acme, `Inc.`", None), (None, "A")]
+    df = spark.createDataFrame(rows, "kind string, zone string")
+    out = encoding.one_hot(df, {"kind": ["cash", "Cash", "Acme, `Inc.`"]})
+    assert out.columns == ["zone", "kind_Acme, `Inc.`", "kind_Cash", "kind_cash_2"]
+    assert [tuple(r)[1:] for r in out.collect()] == [(False, False, True), (False, True, False), (True, False, False), (False,) * 3]
+    zones = spark.createDataFrame([("A", (1.0, 2.0))], "location string, coordinates struct<latitude:double,longitude:double>")
+    write_csv(add_coordinates(out, zones, {"zone": "zone_coordinates"}), f"{tmp_path}/trips")
+    back = spark.read.option("header", True).option("escape", '"').csv(f"{tmp_path}/trips")
+    assert back.columns == [*out.columns, "zone_latitude", "zone_longitude"] and back.count() == 4

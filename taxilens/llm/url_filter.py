@@ -55,22 +55,29 @@ def templates(df: DataFrame, min_share: float = 0.02, min_count: int = 5) -> Dat
 def template_verdicts(df: DataFrame, prior_weight: float = 4.0, alike: float = 2.0, most_blocked: float = 0.5) -> DataFrame:
     """One verdict per host and template from rows with `_blocked` (true, false, null: unlabelled).
 
-    Sibling templates, equal but for their first segment, are merged when the difference
-    of a branch from its siblings together is below `alike` standard errors. Purity is the
-    share of blocked labels, smoothed by the share over all labels. A template without any
-    label keeps the merged branch's purity; a branch without any is allowed.
+    A template's labels are pooled with those of its siblings, equal but for their first segment,
+    whose own share of blocked labels differs from its share by at most `alike` standard errors.
+    Purity is the pooled share, smoothed by the share over all labels. Nothing shows which siblings
+    a template without labels is like, so it is allowed.
     """
     each = df.withColumn("_branch", F.regexp_replace("_template", "^/[^/]*", "/*")) \
         .groupBy("_host", "_branch", "_template") \
-        .agg(F.count("_blocked").alias("n"), F.sum(F.col("_blocked").cast("int")).alias("b")).fillna(0, ["b"])
-    near = each.groupBy("_host", "_branch").agg(F.sum("n").alias("nn"), F.sum("b").alias("bb"))
-    prior = each.agg((F.sum("b") / F.greatest(F.sum("n"), F.lit(1))).alias("p"))
-    joined = each.join(near, ["_host", "_branch"]).join(F.broadcast(prior))
-    smooth = lambda b, n: (F.col(b) + prior_weight * F.coalesce("p", F.lit(0.0))) / (F.col(n) + prior_weight)
-    pooled = smooth("bb", "nn")
-    error = F.sqrt(pooled * (1 - pooled) / F.greatest("n", F.lit(1)))
-    purity = F.when((F.col("n") == 0) | (F.abs(smooth("b", "n") - pooled) <= alike * error), pooled).otherwise(smooth("b", "n"))
-    return joined.select("_host", "_template", F.when((F.col("nn") > 0) & (purity > most_blocked), "block").otherwise("allow").alias("_learned"))
+        .agg(F.count("_blocked").alias("n"), F.sum(F.col("_blocked").cast("int")).alias("b")).where("n > 0")
+    prior = each.agg((F.sum("b") / F.sum("n")).alias("p"))
+
+    def agree(s: Column, t: Column) -> Column:
+        share = (s["b"] + t["b"]) / (s["n"] + t["n"])
+        return F.abs(s["b"] / s["n"] - t["b"] / t["n"]) <= alike * F.sqrt(share * (1 - share) * (1 / s["n"] + 1 / t["n"]))
+
+    # At most 1 / min_share first segments are fixed per host, so a branch's list is short.
+    own = F.struct("_template", "n", "b")
+    near = each.groupBy("_host", "_branch").agg(F.collect_list(own).alias("_near")) \
+        .select("_host", "_near", F.explode("_near").alias("_own")) \
+        .withColumn("_near", F.filter("_near", lambda s: agree(s, F.col("_own"))))
+    total = lambda name: F.aggregate("_near", F.lit(0).cast("long"), lambda x, s: x + s[name])
+    purity = (total("b") + prior_weight * F.col("p")) / (total("n") + prior_weight)
+    return near.join(F.broadcast(prior)) \
+        .select("_host", "_own._template", F.when(purity > most_blocked, "block").otherwise("allow").alias("_learned"))
 
 
 def judge(df: DataFrame, url: str = "url", rules=RULES) -> DataFrame:

@@ -1,13 +1,13 @@
-"""Benchmark decontamination: random-walk embeddings of item-sized windows, bit sampling, and an
-exact edit distance.
+"""Benchmark decontamination: unchanged pieces of items as search keys, and an exact edit distance.
 
-Each walk copies a sequence of words with random repeats that depend on the words, so sequences
-with few edits soon run in step again and agree in most places.
+An item with at most k edits, cut into k + 1 pieces, keeps at least one piece as it was. Searching
+for every piece therefore finds every such passage, wherever its edits lie.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from taxilens.llm.text import portions, word_hashes
 
-WALKS, STEPS, SAMPLED = 12, 16, 5
+LONGEST = 8
 MAX_EDITS = 0.2
 MAX_ITEMS = 1_000_000
 SIGNS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
@@ -27,63 +27,55 @@ def words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([(t or "").lower().encode("utf-8", "surrogatepass").translate(None, SIGNS) for t in texts])
 
 
-def walk_keys(seq: np.ndarray, walk: int, wanted: list | None = None) -> tuple[list[np.ndarray], np.ndarray]:
-    """Keys of the words that one walk copies at its sampled steps, after each such step.
+def run_keys(seq: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from 1 to `longest` the keys of all runs of so many words, by their first word."""
+    key = np.zeros(len(seq), dtype=np.uint64)
+    for n in range(min(longest, len(seq))):
+        key = key[:len(seq) - n]
+        key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + seq[n:]
+        yield key * np.uint64(0xC2B2AE3D27D4EB4F)
 
-    Without `wanted`, the walk starts at the first word only. With it, from every word; a start
-    is given up once its key so far is none of the wanted ones. Returns the keys and the starts left.
-    """
-    rng = np.random.default_rng(walk)
-    # One sampled step is among the first three, so that most starts are given up early.
-    sampled = sorted([int(rng.integers(3)), *(3 + rng.choice(STEPS - 3, SAMPLED - 1, replace=False)).tolist()])
-    bits = rng.integers(0, 64, STEPS).astype(np.uint64)
-    starts = np.arange(len(seq) if wanted else 1)
-    seq = np.concatenate((seq, np.zeros(STEPS, dtype=np.uint64)))
-    at, key, made = starts, np.array([walk + 1], dtype=np.uint64), []
-    for step in range(sampled[-1] + 1):
-        here = seq[at] if step else seq[:len(at)]
-        if step in sampled:
-            key = (key ^ (key >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + here
-            if wanted:
-                left = wanted[len(made)].places(key)
-                starts, at, key, here = starts[left], at[left], key[left], here[left]
-            made.append(key)
-        at = at + ((here >> bits[step]) & np.uint64(1)).astype(np.int64)
-    return made, starts
-
-
-class KeySet:
-    """A set of 64-bit keys that finds its members in long arrays. A table over the keys' leading
+
+def pieces(n: int, most: int) -> Iterator[tuple[int, int]]:
+    """Start and length of `most` + 1 pieces of `n` words; of a long piece its first words will do."""
+    cuts = [n * i // (most + 1) for i in range(most + 2)]
+    return ((a, min(b - a, LONGEST)) for a, b in pairwise(cuts))
+
+
+class Pieces:
+    """Pieces of one length, found by their keys in long arrays. A table over the keys' leading
     bits rules out most others before the binary search."""
 
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys)
-        size = max(16, len(self.keys).bit_length() + 1)
+    def __init__(self, keys: np.ndarray, owners: np.ndarray, offsets: np.ndarray):
+        order = np.argsort(keys)
+        self.keys, self.owners, self.offsets = keys[order], owners[order], offsets[order]
+        size = max(16, len(keys).bit_length() + 3)
         self.shift = np.uint64(64 - size)
         self.table = np.zeros(1 << size, dtype=bool)
         self.table[self.keys >> self.shift] = True
 
-    def places(self, key: np.ndarray) -> np.ndarray:
+    def places(self, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place in `key`, item and offset in the item of every match."""
         near = np.flatnonzero(self.table[key >> self.shift])
-        found = np.minimum(np.searchsorted(self.keys, key[near]), len(self.keys) - 1)
-        return near[self.keys[found] == key[near]]
+        first = np.searchsorted(self.keys, key[near])
+        n = np.searchsorted(self.keys, key[near], side="right") - first
+        at = np.repeat(first - n.cumsum() + n, n) + np.arange(n.sum())
+        return np.repeat(near, n), self.owners[at], self.offsets[at]
 
 
 def edits(item: np.ndarray, window: np.ndarray) -> int:
-    """Fewest word edits that turn the item into a beginning of the window."""
-    row, ramp = np.arange(len(window) + 1), np.arange(len(window) + 1)
+    """Fewest word edits that turn the item into a run of words of the window."""
+    row, ramp = np.zeros(len(window) + 1, dtype=np.int64), np.arange(len(window) + 1)
     for i, w in enumerate(item):
         new = np.minimum(row[1:] + 1, row[:-1] + (window != w))
         row = np.minimum.accumulate(np.concatenate(([i + 1], new)) - ramp) + ramp
     return int(row.min())
 
 
-def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
-    """Pairs (doc_id, item_id) where a document holds an item with at most `max_edits` word edits
-    per item word.
+def finder(items: DataFrame, max_edits: float) -> Callable[[list[str | None]], set[tuple[int, int]]] | None:
+    """A function that finds (place in a list of texts, item_id) of every item that a text holds; None without items.
 
-    Null or empty texts and items match nothing. Items are the stated query set, sent to all
-    tasks; more than a million raise an error. Documents are read once and not shuffled.
+    Items are the stated query set, sent to all tasks; more than a million raise an error.
     """
     found = items.select("item_id", "text").where("item_id is not null").distinct().limit(MAX_ITEMS + 1).toPandas()
     if len(found) > MAX_ITEMS:
@@ -91,43 +83,60 @@ def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> Da
     seq, ends = words(found["text"].tolist())
     queries = [(int(i), w) for i, w in zip(found["item_id"], np.split(seq, ends), strict=False) if len(w)]
     if not queries:
-        return docs.select("doc_id", F.lit(None).cast("long").alias("item_id")).where("false")
-    wanted, owners = [], []
-    for k in range(WALKS):
-        made = np.array([[x[0] for x in walk_keys(w, k)[0]] for _, w in queries], dtype=np.uint64)
-        wanted.append([KeySet(x) for x in made.T])
-        owners.append({})
-        for q, key in enumerate(made[:, -1].tolist()):
-            owners[-1].setdefault(key, []).append(q)
+        return None
+    made = {}
+    for q, (_, item) in enumerate(queries):
+        keys = list(run_keys(item, LONGEST))
+        for at, n in pieces(len(item), int(max_edits * len(item))):
+            made.setdefault(n, []).append((int(keys[n - 1][at]), q, at))
+    wanted = {n: Pieces(*(np.array(x, dtype=t) for x, t in zip(zip(*rows, strict=True), (np.uint64, np.int32, np.int32), strict=True)))
+              for n, rows in made.items()}
     distinct = [np.unique(w) for _, w in queries]
-    shared = docs.sparkSession.sparkContext.broadcast((queries, distinct, wanted, owners))
+    shared = items.sparkSession.sparkContext.broadcast((queries, distinct, wanted))
 
-    def search(seq: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a text's place in the list and an item, all texts searched together."""
-        queries, distinct, wanted, owners = shared.value
+    def search(texts: list[str | None]) -> set[tuple[int, int]]:
+        queries, distinct, wanted = shared.value
+        seq, ends = words(texts)
         hits, tried = set(), set()
-        for k in range(WALKS):
-            made, starts = walk_keys(seq, k, wanted[k])
-            places = np.searchsorted(ends, starts, side="right")
-            for key, at, doc in zip(made[-1].tolist(), starts.tolist(), places.tolist(), strict=True):
-                for q in owners[k][key]:
-                    if (doc, q) in hits or (q, at) in tried:
-                        continue
-                    tried.add((q, at))
-                    item = queries[q][1]
-                    most = int(max_edits * len(item))
-                    window = seq[at:min(ends[doc], at + len(item) + most)]
-                    # Every item word that the window lacks takes an edit of its own.
-                    if np.isin(distinct[q], window, invert=True).sum() <= most and edits(item, window) <= most:
-                        hits.add((doc, q))
+        for n, key in enumerate(run_keys(seq, max(wanted)), 1):
+            if n not in wanted:
+                continue
+            at, owners, offsets = wanted[n].places(key)
+            docs = np.searchsorted(ends, at, side="right")
+            for doc, q, start in zip(docs.tolist(), owners.tolist(), (at - offsets).tolist(), strict=True):
+                item_id, item = queries[q]
+                most = int(max_edits * len(item))
+                # Neighbouring starts share one window, which reaches `most` words beyond all of them.
+                block = start // (most + 1)
+                if (doc, item_id) in hits or (doc, q, block) in tried:
+                    continue
+                tried.add((doc, q, block))
+                start = block * (most + 1)
+                window = seq[max(ends[doc - 1] if doc else 0, start - most):max(0, min(ends[doc], start + len(item) + 2 * most))]
+                # Every item word that the window lacks takes an edit of its own.
+                if np.isin(distinct[q], window, invert=True).sum() <= most and edits(item, window) <= most:
+                    hits.add((doc, item_id))
         return hits
 
+    return search
+
+
+def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
+    """Pairs (doc_id, item_id) where a document holds an item with at most `max_edits` word edits
+    per item word.
+
+    Null or empty texts and items match nothing. Documents are read once and not shuffled.
+    """
+    search = finder(items, max_edits)
+    if not search:
+        return docs.select("doc_id", F.lit(None).cast("long").alias("item_id")).where("false")
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for part in portions(b["text"]):
                 ids = b["doc_id"].iloc[part].tolist()
-                found = search(*words(b["text"].iloc[part].tolist()))
-                yield pd.DataFrame([(ids[d], shared.value[0][q][0]) for d, q in sorted(found)], columns=["doc_id", "item_id"])
+                found = search(b["text"].iloc[part].tolist())
+                yield pd.DataFrame([(ids[d], item) for d, item in sorted(found)], columns=["doc_id", "item_id"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, item_id long")
 

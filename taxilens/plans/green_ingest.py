@@ -28,16 +28,22 @@ def times_parse(pickup: str = schemas.GREEN_PICKUP, dropoff: str = schemas.GREEN
     return parse_time_text(F.col(pickup)).isNotNull() & parse_time_text(F.col(dropoff)).isNotNull()
 
 
-def type_green(raw: DataFrame, pickup: str = schemas.GREEN_PICKUP,
-               dropoff: str = schemas.GREEN_DROPOFF) -> DataFrame:
-    """Rows whose times both parse, with the two time columns as TIMESTAMP_NTZ.
+def parse_green_times(raw: DataFrame, pickup: str = schemas.GREEN_PICKUP,
+                      dropoff: str = schemas.GREEN_DROPOFF) -> DataFrame:
+    """Every row, with the two time columns as TIMESTAMP_NTZ; an unreadable time is null.
 
     Column names and order are kept (after normalization); bookkeeping
     columns such as the input order pass through.
     """
     named = normalize_names(raw)
-    typed = named.select(*[parse_time_text(F.col(c)).alias(c) if c in (pickup, dropoff) else F.col(c)
-                           for c in named.columns])
+    return named.select(*[parse_time_text(F.col(c)).alias(c) if c in (pickup, dropoff) else F.col(c)
+                          for c in named.columns])
+
+
+def type_green(raw: DataFrame, pickup: str = schemas.GREEN_PICKUP,
+               dropoff: str = schemas.GREEN_DROPOFF) -> DataFrame:
+    """The rows of `parse_green_times` whose times both parse."""
+    typed = parse_green_times(raw, pickup, dropoff)
     return typed.filter(F.col(pickup).isNotNull() & F.col(dropoff).isNotNull())
 
 

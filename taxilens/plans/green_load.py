@@ -10,7 +10,7 @@ from taxilens import config, schemas
 from taxilens.operators import encoding, geo
 from taxilens.operators.rows import gap_free_index
 from taxilens.plans.green_clean import ZONE_COLUMNS, clean_green
-from taxilens.plans.green_ingest import type_green
+from taxilens.plans.green_ingest import quarantined_green, type_green
 from taxilens.sources.fs import version
 from taxilens.sources.sinks import (
     Warehouse, add_build, flatten_for_files, latest_build, materialize_once, write_csv, write_parquet,
@@ -29,7 +29,7 @@ def green_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     root = f"{config.output_root(spark, data_dir)}/green"
     trips = version(spark, table_path(data_dir, GREEN_TRIPS))
     return {name: f"{root}/{name}" for name in ("enriched", "enriched_csv", "by_month", "reports")} \
-        | {name: f"{root}/{name}/{trips}" for name in ("clean", "lookup")}
+        | {name: f"{root}/{name}/{trips}" for name in ("clean", "lookup", "quarantine")}
 
 
 def gazetteer(zones: DataFrame) -> DataFrame:
@@ -69,17 +69,20 @@ def load_indexed(warehouse: Warehouse, df: DataFrame, name: str, order) -> DataF
 
 
 def green_extract_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned green table, built once and reused while it is complete."""
+    """The cleaned green table, built once and reused while it is complete, with its quarantine."""
     paths = green_paths(spark, data_dir)
+    materialize_once(spark, paths["quarantine"], lambda: quarantined_green(read_green_raw(spark, data_dir)))
     cleaned, _, _ = extract_clean(spark, read_green_raw(spark, data_dir, keep_order=True),
                                   paths["clean"], paths["lookup"])
     return cleaned
 
 
 def green_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleans green trips from scratch, writes the cleaned table (Parquet) and
-    its zone lookup, and returns the cleaned table as stored."""
+    """Cleans green trips from scratch, writes the cleaned table (Parquet), its
+    zone lookup and the trips with unreadable times, unchanged, as quarantine.
+    Returns the cleaned table as stored."""
     paths = green_paths(spark, data_dir)
+    add_build(quarantined_green(read_green_raw(spark, data_dir)), paths["quarantine"])
     cleaned, _ = clean_green(read_green_raw(spark, data_dir, keep_order=True))
     stored = spark.read.parquet(add_build(cleaned, paths["clean"]))
     add_build(zone_lookup(stored), paths["lookup"])
@@ -127,6 +130,8 @@ def green_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = green_paths(spark, data_dir)
     warehouse = Warehouse(spark, data_dir)
     raw = read_green_raw(spark, data_dir, keep_order=True)
+    quarantine, _ = materialize_once(spark, paths["quarantine"],
+                                     lambda: quarantined_green(read_green_raw(spark, data_dir)))
     cleaned, lookup, _ = extract_clean(spark, raw, paths["clean"], paths["lookup"])
     enriched = enrich(cleaned, read_zones(spark, data_dir))
     write_csv(enriched, paths["enriched_csv"])
@@ -135,6 +140,7 @@ def green_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = load_indexed(warehouse, enriched, TRIPS_TABLE, order)
     lookup_table = load_indexed(warehouse, lookup, LOOKUP_TABLE, ["column_name", "imputed_value"])
     written = [("cleaned", latest_build(spark, paths["clean"]), cleaned.count()),
+               ("quarantine", latest_build(spark, paths["quarantine"]), quarantine.count()),
                ("warehouse." + TRIPS_TABLE, warehouse.path(TRIPS_TABLE), trips.count()),
                ("warehouse." + LOOKUP_TABLE, warehouse.path(LOOKUP_TABLE), lookup_table.count())]
     for name, frame in report_frames(cleaned).items():

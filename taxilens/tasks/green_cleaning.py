@@ -382,14 +382,14 @@ GROUP BY ALL HAVING count(*) > 1
 
 
 def treat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outlier stage of the green job on its own, over typed green trips
-    (rows with unreadable times are set aside first): deletions, fence
-    replacements fitted on the rows that reach them, toll cap, totals."""
+    """The outlier stage of the green job on its own, over green trips with
+    parsed times: deletions, fence replacements fitted on the rows that reach
+    them, toll cap, totals. An unreadable time is null and deletes no trip."""
     from taxilens.plans.green_clean import GreenFit
     from taxilens.plans.green_clean import treat_outliers as outlier_stage
-    from taxilens.plans.green_ingest import type_green
+    from taxilens.plans.green_ingest import parse_green_times
 
-    return outlier_stage(type_green(read_green_raw(spark, data_dir)), GreenFit())
+    return outlier_stage(parse_green_times(read_green_raw(spark, data_dir)), GreenFit())
 
 
 def _fenced_sql(column: str, q: str, swapped: bool = False) -> str:
@@ -402,7 +402,7 @@ _PROBS = "[0.1, 0.25, 0.75, 0.9]"
 
 TREAT_OUTLIERS_SQL = f"""
 WITH t AS (SELECT * REPLACE ({_PICKUP_SQL} AS lpep_pickup_datetime, {_DROPOFF_SQL} AS lpep_dropoff_datetime)
-           FROM green_trips WHERE {_PICKUP_SQL} IS NOT NULL AND {_DROPOFF_SQL} IS NOT NULL),
+           FROM green_trips),
 s1 AS (SELECT * FROM t WHERE NOT coalesce(passenger_count > 6, false)),
 q1 AS (SELECT quantile_cont(trip_distance, {_PROBS}) AS qd FROM s1),
 s2 AS (SELECT s1.* REPLACE ({_fenced_sql("trip_distance", "qd")}) FROM s1, q1),

@@ -100,6 +100,22 @@ def test_green_clean_job_laws(spark, small, out_dir):
     assert sorted(pu.tolist()) == list(range(len(pu)))
 
 
+def test_green_jobs_quarantine_unreadable_times(spark, data_root, out_dir):
+    trips = os.path.join(data_root, "sf0.01")
+    raw = spark.read.parquet(f"{trips}/green_trips.parquet")
+    unreadable = raw.filter("lpep_pickup_datetime = '' OR lpep_dropoff_datetime = ''")
+    path = green_load.green_paths(spark, trips)["quarantine"]
+    for job in (green_load.green_extract_clean, green_load.green_clean_job):
+        before = latest_build(spark, path)
+        job(spark, trips)
+        assert latest_build(spark, path) != before
+        stored = spark.read.parquet(latest_build(spark, path))
+        assert stored.count() == unreadable.count() > 0 and stored.exceptAll(unreadable).count() == 0
+    summary = {r["output"]: r["rows"] for r in green_load.green_end_to_end(spark, trips).collect()}
+    assert summary["quarantine"] == unreadable.count()
+    assert gc.treat_outliers(spark, trips).filter("lpep_pickup_datetime IS NULL OR lpep_dropoff_datetime IS NULL").count() > 0
+
+
 def test_green_clean_stage_order(spark, small):
     raw = spark.read.parquet(f"{small}/green_trips.parquet")
     raw = raw.select("*", F.struct(F.col("_metadata.file_path").alias("file"),

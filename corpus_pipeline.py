@@ -25,15 +25,23 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group (5 words, 80 %)."""
-    kept = jaccard_join.group(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keeps the document with the smallest id of each near-duplicate group (5 words, 80 %).
+
+    Ids may be null or repeated, so rows are told apart by a key of their own. It is stored
+    with them, since computing it again could number them differently.
+    """
+    path = f"{config.checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = jaccard_join.group(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row") \
+        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a benchmark item."""
-    found = decontaminate.leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*COLUMNS)
+    return decontaminate.without_leaks(docs.select(*COLUMNS), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,6 +142,23 @@ def leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> Da
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, item_id long")
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
+    """The rows whose `text` holds no item, judged one by one, so their ids do not matter."""
+    search = finder(items, max_edits)
+    if not search:
+        return docs
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            texts = b.column("text").to_pylist()
+            for part in portions(texts):
+                leaky = {at for at, _ in search(texts[part])}
+                yield b.slice(part.start, part.stop - part.start) \
+                    .filter(pa.array([at not in leaky for at in range(part.stop - part.start)]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def benchmark_leaks(spark, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return leaks(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -1,23 +1,27 @@
-"""BPE encoding and decoding of whole texts; long texts are encoded as a tree of halves."""
+"""BPE encoding and decoding of whole texts; long runs without white space are encoded as a tree of pieces."""
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilens.llm.text import WORDS
+from taxilens.llm.text import WORDS, portions
 
-LEAF_CHARS = 30_000
-CACHE_WORDS = 500_000
+LEAF_CHARS = 10_000
+CACHE_WORDS = 400_000
+CACHE_CHARS = 20_000_000
 FILE = "word_bpe_49k.json"
+THREADS = "TOKENIZERS_PARALLELISM"
+WORD_END = "</w>"
 
 
 def load(path: str):
@@ -29,64 +33,84 @@ def load(path: str):
     return tokenizer
 
 
-def _join(tokenizer, text: str, at: int, left: tuple, right: tuple) -> tuple | None:
-    """Joins the (ids, starts) of text[:at] and text[at:], or None if no window agrees.
-
-    The window around the join doubles until it holds white space on both sides at
-    which its tokens and the halves' tokens begin alike. No token of this vocabulary
-    crosses white space, so equality there is equality of the whole.
-    """
-    width = 64
-    while width < len(text):
-        a, b = max(0, at - width), min(len(text), at + width)
-        # Begin and end right after a space, so that the window cuts no word.
-        a = next((i for i in range(a, at) if i == 0 or text[i - 1].isspace()), None)
-        b = next((i for i in range(b, at, -1) if i == len(text) or text[i - 1].isspace()), None)
-        if a is not None and b is not None:
-            mid = tokenizer.encode(text[a:b], add_special_tokens=False)
-            i, j = np.searchsorted(left[1], a), np.searchsorted(right[1], b)
-            starts = np.array([s + a for s, _ in mid.offsets], dtype=np.int64)
-            cut = next((k for k in range(a + 1, at) if text[k - 1].isspace()), None)
-            past = next((k for k in range(b - 1, at, -1) if text[k - 1].isspace()), None)
-            if cut is not None and past is not None:
-                p, q = np.searchsorted(starts, cut), np.searchsorted(starts, past)
-                u, v = np.searchsorted(left[1], cut), np.searchsorted(right[1], past)
-                ids = np.array(mid.ids, dtype=np.int64)
-                if np.array_equal(ids[:p], left[0][i:u]) and np.array_equal(ids[q:], right[0][v:j]):
-                    return (np.concatenate([left[0][:i], ids, right[0][j:]]),
-                            np.concatenate([left[1][:i], starts, right[1][j:]]))
-        width *= 2
-    return None
-
-
-def encode(tokenizer, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
-    """Token ids of the whole text, equal to one call of the tokenizer."""
-    def tree(lo: int, hi: int) -> tuple:
-        part = text[lo:hi]
-        if hi - lo > leaf:
-            mid = (lo + hi) // 2
-            left, right = tree(lo, mid), tree(mid, hi)
-            both = _join(tokenizer, part, mid - lo, left, (right[0], right[1] + mid - lo))
-            if both is not None:
-                return both
-        found = tokenizer.encode(part, add_special_tokens=False)
-        return np.array(found.ids, dtype=np.int64), np.array([s for s, _ in found.offsets], dtype=np.int64)
-
-    return tree(0, len(text))[0]
-
-
-def encode_words(tokenizer, texts: list[str], known: dict[str, list[int]]) -> list[list[int]]:
-    """Token ids of each whole text, put together from those of its words.
-
-    No token of this vocabulary crosses white space, so every distinct word is encoded once
-    and kept in `known`.
-    """
-    words = [re.findall(WORDS, x) for x in texts]
-    if len(known) > CACHE_WORDS:
-        known.clear()
-    fresh = list({w for x in words for w in x} - known.keys())
-    known.update(zip(fresh, (x.ids for x in tokenizer.encode_batch_fast(fresh, add_special_tokens=False)), strict=True))
-    return [list(chain.from_iterable(map(known.__getitem__, x))) for x in words]
+class Coder:
+    """A tokenizer with word ends, and the words it has encoded so far."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load(path)
+        self.ends = np.array([(self.tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(self.tokenizer.get_vocab_size())])
+        self.known: dict[str, tuple[int, bytes, str]] = {}
+        self.kept = 0
+
+    def _pieces(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and end offsets of the tokens of each text, encoded in parallel."""
+        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        return [(np.array(x.ids, dtype=np.int64), np.array([e for _, e in x.offsets], dtype=np.int64)) for x in found]
+
+    def _join(self, text: str, at: int, left: tuple, right: tuple) -> tuple:
+        """Joins the tokens of text[:at] and text[at:].
+
+        The window around the join doubles until it shares a word end with each half, at least a few
+        letters away from where a text was cut. Splitting into words starts afresh at such an end, so
+        the left half is right before the first, the window between them and the right half after.
+        """
+        width = 64
+        while True:
+            a, b = max(0, at - width), min(len(text), at + width)
+            ids, stops = self._pieces([text[a:b]])[0]
+            stops = stops + a
+            word = stops[self.ends[ids]]
+            p, q = 0, len(text)
+            if a > 0:
+                both = np.intersect1d(left[1][self.ends[left[0]]], word)
+                p = max(both[both < at - 4], default=None)
+            if b < len(text):
+                both = np.intersect1d(right[1][self.ends[right[0]]], word)
+                q = min(both[(both > at) & (both < b - 4)], default=None)
+            if p is not None and q is not None:
+                i, j, k, m = (np.searchsorted(s, x, side="right") for s, x in ((left[1], p), (stops, p), (stops, q), (right[1], q)))
+                i, j = (i, j) if a > 0 else (0, 0)
+                return tuple(np.concatenate(x) for x in ((left[0][:i], ids[j:k], right[0][m:]), (left[1][:i], stops[j:k], right[1][m:])))
+            width *= 2
+
+    def encode(self, text: str, leaf: int = LEAF_CHARS) -> np.ndarray:
+        """Token ids of the whole text, equal to one call of the tokenizer."""
+        os.environ[THREADS] = "true"
+        edges = list(range(0, len(text), leaf)) or [0]
+        parts = self._pieces([text[a:a + leaf] for a in edges])
+        while len(parts) > 1:
+            stops = [*edges[2::2], len(text)]
+            joined = []
+            for i in range(0, len(parts) - 1, 2):
+                start, mid, stop = edges[i], edges[i + 1], stops[i // 2]
+                joined.append(self._join(text[start:stop], mid - start, parts[i], (parts[i + 1][0], parts[i + 1][1] + mid - start)))
+            parts, edges = joined + parts[len(joined) * 2:], edges[::2]
+        return parts[0][0]
+
+    def words(self, texts: list[str]) -> list[list[tuple[int, bytes, str]]]:
+        """Number of tokens, ids as little-endian 32-bit integers and decoded text of each word of each text.
+
+        No token of such a vocabulary crosses white space, so every distinct word is encoded once.
+        """
+        if len(self.known) > CACHE_WORDS or self.kept > CACHE_CHARS:
+            self.known, self.kept = {}, 0
+        split = [re.findall(WORDS, x) for x in texts]
+        fresh = list(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
+        short = [w for w in fresh if len(w) <= LEAF_CHARS]
+        os.environ[THREADS] = "false"  # every core has a task of its own already
+        ids = [x.ids for x in self.tokenizer.encode_batch_fast(short, add_special_tokens=False)]
+        long = [w for w in fresh if len(w) > LEAF_CHARS]
+        ids += [self.encode(w).tolist() for w in long]
+        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        self.known.update((w, (len(x), np.array(x, dtype="<u4").tobytes(), y)) for w, x, y in zip(short + long, ids, decoded, strict=True))
+        self.kept += sum(map(len, fresh))
+        return [list(map(self.known.__getitem__, x)) for x in split]
+
+
+@functools.lru_cache(maxsize=1)
+def coder(path: str) -> Coder:
+    """One coder for the life of a worker, so that later tasks know the words of earlier ones."""
+    return Coder(path)
 
 
 def with_tokens(df: DataFrame, path: str, text: str = "text", ids: bool = True) -> DataFrame:
@@ -96,18 +120,16 @@ def with_tokens(df: DataFrame, path: str, text: str = "text", ids: bool = True)
 
     @F.pandas_udf(kind)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        tokenizer, known = load(path), {}
+        known = coder(path)
         for batch in batches:
             rows = []
-            for at in range(0, len(batch), 256):
-                texts = [x or "" for x in batch.iloc[at:at + 256]]
-                short = [i for i, x in enumerate(texts) if len(x) <= LEAF_CHARS]
-                found = dict(zip(short, encode_words(tokenizer, [texts[i] for i in short], known), strict=True))
-                every = [found[i] if i in found else encode(tokenizer, x).tolist() for i, x in enumerate(texts)]
-                decoded = tokenizer.decode_batch(every, skip_special_tokens=False)
-                rows += [(len(x), hashlib.sha256(np.array(x, dtype="<u4").tobytes()).hexdigest(),
-                          hashlib.sha256(y.encode()).hexdigest(), *([x] if ids else []))
-                         for x, y in zip(every, decoded, strict=True)]
+            for place in portions(batch):
+                for words in known.words([x or "" for x in batch.iloc[place]]):
+                    data = b"".join([w[1] for w in words])
+                    # Decoding puts a space between any two tokens.
+                    decoded = " ".join([w[2] for w in words if w[0]])
+                    rows.append((len(data) // 4, hashlib.sha256(data).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest(),
+                                 *([np.frombuffer(data, dtype="<u4").astype(np.int32)] if ids else [])))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256", *["ids"] * ids])
 
     return df.withColumn("_bpe", run(F.col(text)))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import chain, compress, filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,7 @@ class Aligner:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own already
         self.a, self.b = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
         self.a.encode_special_tokens = True
         self.a.no_truncation()
@@ -131,7 +133,7 @@ class Aligner:
         if len(self.known) > KNOWN_WORDS or self.kept > KNOWN_CHARS:
             self.forget()
         split = [CUT.split(t) if t else [] for t in texts]
-        fresh = list(set(chain.from_iterable(split)) - self.known.keys())
+        fresh = list(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
         if fresh:
             self.learn(fresh)
         numbers = [list(map(self.known.__getitem__, x)) for x in split]
@@ -144,6 +146,12 @@ class Aligner:
         return totals[end] - totals[end - sizes], [";".join(map(self.shown.__getitem__, x)) for x in numbers], links
 
 
+@functools.lru_cache(maxsize=1)
+def aligner(byte_path: str, piece_path: str) -> Aligner:
+    """One aligner for the life of a worker, so that later tasks know the words of earlier ones."""
+    return Aligner(byte_path, piece_path)
+
+
 def align(df: DataFrame, byte_path: str, piece_path: str, text: str = "text", output: str = "alignment") -> DataFrame:
     """Adds a struct `output` that aligns the tokens of a byte-level BPE (A) and a SentencePiece model (B).
 
@@ -161,11 +169,11 @@ def align(df: DataFrame, byte_path: str, piece_path: str, text: str = "text", ou
 
     @F.arrow_udf(kind)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        aligner = Aligner(byte_path, piece_path)
+        known = aligner(byte_path, piece_path)
         for batch in batches:
             parts, texts = [], batch.to_pylist()
             for place in portions(texts):
-                counts, groups, (start, pairs, times) = aligner.align([t or "" for t in texts[place]])
+                counts, groups, (start, pairs, times) = known.align([t or "" for t in texts[place]])
                 total = np.append(0, times.cumsum())
                 columns = [*counts.T, total[start[1:]] - total[start[:-1]]]
                 parts.append(pa.StructArray.from_arrays(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
 import uuid
@@ -13,14 +14,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from taxilens import config
-from taxilens.llm.text import portions, whole
+from taxilens.llm.text import portions
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # No token of either vocabulary goes on after a space that stands alone between two words.
 CUT = re.compile(r"(?<=\S) (?=\S)")
-KNOWN_WORDS, KNOWN_CHARS = 500_000, 20_000_000
+# How a byte-level BPE splits a text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+KNOWN_WORDS, KNOWN_CHARS = 250_000, 10_000_000
 HOT_PAIRS = 100_000
 
 # A sparse matrix in CSR form: row starts, column numbers, values.
@@ -59,21 +63,22 @@ class Aligner:
 
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own already
-        self.a, self.b = Tokenizer.from_file(byte_path), SentencePieceProcessor(model_file=piece_path)
-        self.a.encode_special_tokens = True
-        self.a.no_truncation()
-        self.a.no_padding()
+        from tiktoken import Encoding
+
+        with open(byte_path, encoding="utf-8") as file:
+            vocabulary = json.load(file)
+        tokens = vocabulary["model"]["vocab"] | {x["content"]: x["id"] for x in vocabulary["added_tokens"]}
+        special = {x["content"] for x in vocabulary["added_tokens"]}
         # Byte-level vocabularies write printable bytes as themselves and the others, in order, from U+0100 on.
-        alphabet = set(ByteLevel.alphabet())
-        plain = [b for b in range(256) if chr(b) in alphabet]
+        plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-        tokens = map(self.a.id_to_token, range(self.a.get_vocab_size()))
+        spelled = {x: x.encode() if x in special else bytes(byte[c] for c in x) for x in tokens}
+        # Such a vocabulary lists its tokens in the order in which they are merged.
+        self.a = Encoding("bytes", pat_str=WORD_PATTERN, mergeable_ranks={spelled[x]: i for x, i in tokens.items() if x not in special},
+                          special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_path)
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
-        self.a_bytes = [bytes(byte[c] for c in x) if set(x) <= byte.keys() else x.encode() for x in tokens]
+        self.a_bytes = [spelled[x] for x in sorted(tokens, key=tokens.get)]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
         self.a_size, self.b_size = (np.array([len(x) for x in v], dtype=np.int64) for v in (self.a_bytes, self.b_bytes))
         self.forget()
@@ -83,23 +88,35 @@ class Aligner:
         text; linked id pairs."""
         self.known: dict[str, int] = {}
         self.kept = 0
+        self.used = np.zeros(0, dtype=np.int64)
         self.counts = np.zeros((0, 4), dtype=np.int64)
         self.shown: list[str] = []
         self.pairs: Csr = (np.zeros(1, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))
 
+    def forget_rare(self) -> None:
+        """Makes room by forgetting words met once only, or all if that does not help."""
+        keep = np.flatnonzero(self.used > 1)
+        words = [w for w, i in self.known.items() if i >= 0 and self.used[i] > 1]
+        shown, counts = [self.shown[i] for i in keep.tolist()], self.counts[keep]
+        pairs = product((np.arange(len(keep) + 1), keep, np.ones(len(keep), dtype=np.int64)), self.pairs)
+        self.forget()
+        if len(words) < KNOWN_WORDS // 2 and sum(map(len, words)) < KNOWN_CHARS // 2:
+            self.known, self.kept = dict(zip(words, range(len(words)))), sum(map(len, words))
+            self.shown, self.counts, self.pairs, self.used = shown, counts, pairs, np.ones(len(words), dtype=np.int64)
+
     def learn(self, words: list[str]) -> None:
         """Aligns new words. A word whose tokens do not spell it gets -1 as its number."""
-        a_ids = [x.ids for x in self.a.encode_batch([" " + w for w in words], add_special_tokens=False)]
-        b_ids = self.b.encode(words, num_threads=1)
-        spelled = [b"".join(map(self.a_bytes.__getitem__, x)) == (" " + w).encode() == b"".join(map(self.b_bytes.__getitem__, y))
-                   for w, x, y in zip(words, a_ids, b_ids, strict=True)]
+        b_ids, data = self.b.encode(words, num_threads=1), [(" " + w).encode() for w in words]
+        spelled = [x == b"".join(map(self.b_bytes.__getitem__, y)) for x, y in zip(data, b_ids, strict=True)]
         if not all(spelled):
             self.known.update((w, -1) for w, ok in zip(words, spelled, strict=True) if not ok)
-            words, a_ids, b_ids = (list(compress(v, spelled)) for v in (words, a_ids, b_ids))
+            words, data, b_ids = (list(compress(v, spelled)) for v in (words, data, b_ids))
         if not words:
             return
-        n_a, n_b = (np.fromiter(map(len, v), dtype=np.int64, count=len(words)) for v in (a_ids, b_ids))
-        a, b = (np.fromiter(chain.from_iterable(v), dtype=np.int64, count=n.sum()) for v, n in ((a_ids, n_a), (b_ids, n_b)))
+        n_b, n_bytes = (np.fromiter(map(len, v), dtype=np.int64, count=len(words)) for v in (b_ids, data))
+        b = np.fromiter(chain.from_iterable(b_ids), dtype=np.int64, count=n_b.sum())
+        a = np.array(self.a.encode_ordinary(" " + " ".join(words)), dtype=np.int64)
+        n_a = np.diff(np.append(0, np.searchsorted(self.a_size[a].cumsum(), n_bytes.cumsum()) + 1))
         a_word, b_word = (np.repeat(np.arange(len(words)), n) for n in (n_a, n_b))
 
         # All words lie one after another on one axis of bytes. Rows of the incidence matrices are tokens.
@@ -131,7 +148,7 @@ class Aligner:
         """Per text the numbers of A tokens, B tokens, groups and overlaps, the groups as text, and the
         linked id pairs with their numbers of links."""
         if len(self.known) > KNOWN_WORDS or self.kept > KNOWN_CHARS:
-            self.forget()
+            self.forget_rare()
         split = [CUT.split(t) if t else [] for t in texts]
         fresh = list(set(filterfalse(self.known.__contains__, chain.from_iterable(split))))
         if fresh:
@@ -140,6 +157,7 @@ class Aligner:
         numbers = [[] if -1 in x else x for x in numbers]
         sizes = np.fromiter(map(len, numbers), dtype=np.int64, count=len(texts))
         words = np.fromiter(chain.from_iterable(numbers), dtype=np.int64, count=sizes.sum())
+        self.used = np.bincount(words, minlength=len(self.shown)) + np.append(self.used, np.zeros(len(self.shown) - len(self.used), dtype=np.int64))
         end = sizes.cumsum()
         totals = np.vstack([np.zeros((1, 4), dtype=np.int64), self.counts[words].cumsum(0)])
         links = product(counted(np.repeat(np.arange(len(texts)), sizes), words, len(texts)), self.pairs)
@@ -165,24 +183,26 @@ def align(df: DataFrame, byte_path: str, piece_path: str, text: str = "text", ou
     Each distinct word between single spaces is aligned once and reused, so long texts cost no more per
     word than short ones.
     """
-    kind = "struct<n_a:bigint,n_b:bigint,n_groups:bigint,n_overlaps:bigint,n_links:bigint,groups:string,pairs:array<bigint>,times:array<bigint>>"
+    kind = "n_a long, n_b long, n_groups long, n_overlaps long, n_links long, groups string, pairs array<long>, times array<int>"
+    others = [f for f in df.schema.fields if f.name.lower() != output.lower()]
 
-    @F.arrow_udf(kind)
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = aligner(byte_path, piece_path)
         for batch in batches:
-            parts, texts = [], batch.to_pylist()
+            texts = batch[at].to_pylist()
             for place in portions(texts):
                 counts, groups, (start, pairs, times) = known.align([t or "" for t in texts[place]])
                 total = np.append(0, times.cumsum())
                 columns = [*counts.T, total[start[1:]] - total[start[:-1]]]
-                parts.append(pa.StructArray.from_arrays(
-                    [*(pa.array(np.ascontiguousarray(c)) for c in columns), pa.array(groups, pa.string()),
-                     *(pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(x, pa.int64())) for x in (pairs, times))],
-                    ["n_a", "n_b", "n_groups", "n_overlaps", "n_links", "groups", "pairs", "times"]))
-            yield pa.concat_arrays(parts)
+                lists = [pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(x, form)) for x, form in ((pairs, pa.int64()), (times, pa.int32()))]
+                found = pa.StructArray.from_arrays([*(pa.array(np.ascontiguousarray(c)) for c in columns), pa.array(groups, pa.string()), *lists],
+                                                   ["n_a", "n_b", "n_groups", "n_overlaps", "n_links", "groups", "pairs", "times"])
+                part = batch.slice(place.start, place.stop - place.start)
+                yield pa.RecordBatch.from_arrays([*(part[i] for i in passed), found], [*(f.name for f in others), output])
 
-    return df.withColumn(output, run(whole(F.col(f"`{text}`"))))
+    at = df.columns.index(text)
+    passed = [df.columns.index(f.name) for f in others]
+    return df.mapInArrow(run, StructType([*others, StructField(output, StructType.fromDDL(kind))]))
 
 
 def score_links(df: DataFrame, b_size: int, pairs: str = "pairs", times: str = "times") -> DataFrame:
@@ -207,7 +227,7 @@ def score_links(df: DataFrame, b_size: int, pairs: str = "pairs", times: str = "
     hot = judged.where(F.col("n") > share).orderBy("pair").toPandas()
     table = spark.sparkContext.broadcast((hot["pair"].to_numpy(np.int64), hot["n"].to_numpy(np.int64), hot["best"].to_numpy(np.int64)))
 
-    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,pairs:array<bigint>,times:array<bigint>>")
+    @F.arrow_udf("struct<n_best:bigint,count_sum:bigint,pairs:array<bigint>,times:array<int>>")
     def look_up(p: pa.Array, t: pa.Array) -> pa.Array:
         known, n, best = table.value
         start = np.append(0, np.cumsum(p.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64))

@@ -60,14 +60,17 @@ def fit_green_imputation(df: DataFrame, passengers: str = "passenger_count",
     return {passengers: fit_median(df, passengers), payment: fit_mode(df, payment)}
 
 
-def impute_green(df: DataFrame, fitted: dict, hour: Column, passengers: str = "passenger_count",
-                 payment: str = "payment_type", extra: str = "extra",
-                 total: str = "total_amount", subtract=EXTRA_RESIDUAL_SUBTRACT) -> DataFrame:
-    """Applies the green fills: passengers by median, extra by hour or residual,
-    payment type by mode. All three in one projection."""
-    out = df.withColumn(extra, extra_from_hour_or_residual(F.col(extra), hour, F.col(total),
-                                                           subtract))
-    return fill_with(out, {passengers: fitted.get(passengers), payment: fitted.get(payment)})
+def green_fills(fitted: dict, hour: Column, passengers: str = "passenger_count", payment: str = "payment_type",
+                extra: str = "extra", total: str = "total_amount", subtract=EXTRA_RESIDUAL_SUBTRACT) -> dict[str, Column]:
+    """The filled columns: passengers by median, extra by hour or residual, payment type by mode.
+    Where nothing was fitted, nulls stay."""
+    filled = {c: F.coalesce(F.col(c), F.lit(fitted[c])) for c in (passengers, payment) if fitted.get(c) is not None}
+    return {extra: extra_from_hour_or_residual(F.col(extra), hour, F.col(total), subtract)} | filled
+
+
+def impute_green(df: DataFrame, fitted: dict, hour: Column, **columns) -> DataFrame:
+    """Applies `green_fills` in one projection."""
+    return df.withColumns(green_fills(fitted, hour, **columns))
 
 
 def impute_constants(df: DataFrame, values: dict) -> DataFrame:

@@ -68,14 +68,15 @@ def outlier_counts(df: DataFrame, fences: dict[str, Fence]) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
-def replaced_outliers(column: Column, fence: Fence, swapped: bool = False) -> Column:
+def replaced_outliers(column: Column, fence: Fence, swapped: bool = False, tolerance: float = 0.0) -> Column:
     """Below the lower fence becomes p10, above the upper fence p90 (exchanged
-    when `swapped`). Values inside the fences stay, even beyond p10 or p90."""
+    when `swapped`). Values inside the fences stay, even beyond p10 or p90, and so do those
+    outside by no more than `tolerance`, which allows for rounding in the fence itself."""
     if fence.lower is None:
         return column
     low_value, high_value = (fence.p90, fence.p10) if swapped else (fence.p10, fence.p90)
-    return (F.when(column < F.lit(fence.lower), F.lit(low_value))
-            .when(column > F.lit(fence.upper), F.lit(high_value))
+    return (F.when(column < F.lit(fence.lower - tolerance), F.lit(low_value))
+            .when(column > F.lit(fence.upper + tolerance), F.lit(high_value))
             .otherwise(column))
 
 

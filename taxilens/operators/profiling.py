@@ -161,3 +161,21 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
 def distinct_count(df: DataFrame, column: str) -> DataFrame:
     """Exact number of distinct values, null counted as one value."""
     return df.agg(F.count_distinct(F.struct(F.col(column))).cast("bigint").alias("distinct_values"))
+
+
+def column_cardinality(df: DataFrame, table_name: str) -> DataFrame:
+    """(table_name, column_name, row_count, column_count, distinct_count) per data column.
+
+    Distinct counts are exact; null counts as one value, and -0.0 equals 0.0. All columns are stacked
+    and counted per value in one scan; a second aggregation adds up the values of each column.
+    """
+    fields = [f for f in df.schema.fields if f.name in set(data_columns(df.schema))]
+    plain = df.select(*[(F.col(f.name) + 0.0).alias(f.name) if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
+                        for f in fields])
+    names = [f.name for f in fields]
+    sizes = value_counts(plain, names, keep_nulls=True).groupBy("column_name") \
+        .agg(F.sum("trip_count").alias("rows"), F.count(F.lit(1)).alias("values"))
+    table = df.sparkSession.createDataFrame([(table_name, n) for n in names], "table_name string, column_name string")
+    return table.join(F.broadcast(sizes), "column_name", "left").select(
+        "table_name", "column_name", F.coalesce("rows", F.lit(0)).cast("bigint").alias("row_count"),
+        F.lit(len(names)).alias("column_count"), F.coalesce("values", F.lit(0)).cast("bigint").alias("distinct_count"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from taxilens.functions.money import row_sum
 from taxilens.schemas import MONEY_COMPONENTS, TOTAL, data_columns, double_columns
@@ -15,11 +16,11 @@ NO_CHARGE = "No charge"
 DISPUTE = "Dispute"
 
 
-def repair_negative_fares(df: DataFrame, paid_types=PAID_TYPES, fare: str = "fare_amount",
+def negative_fare_changes(schema: StructType, paid_types=PAID_TYPES, fare: str = "fare_amount",
                           distance: str = "trip_distance", payment: str = "payment_type",
-                          zeroed=MONEY_COMPONENTS + (TOTAL,)) -> DataFrame:
-    """The four rules for rows with a negative fare, all tested on the row's
-    own values, in one filter and one projection:
+                          zeroed=MONEY_COMPONENTS + (TOTAL,)) -> tuple[Column, dict[str, Column]]:
+    """The four rules for rows with a negative fare, as the rows to delete and the new values of the
+    others. All are tested on the row's own values:
 
     * paid, zero distance: deleted;
     * paid, distance not zero (null counts as not zero): every floating-point
@@ -37,18 +38,16 @@ def repair_negative_fares(df: DataFrame, paid_types=PAID_TYPES, fare: str = "far
     delete = negative & zero_distance & (paid | is_type(DISPUTE))
     flip = negative & paid & ~F.col(distance).eqNullSafe(0)
     zero = negative & zero_distance & is_type(NO_CHARGE)
+    values = {c: F.when(flip, F.abs(F.col(c))).otherwise(F.col(c)) for c in double_columns(schema)}
+    for c in zeroed:
+        values[c] = F.when(zero, F.lit(0.0)).otherwise(values.get(c, F.col(c)))
+    return delete, values
 
-    doubles = set(double_columns(df.schema))
-    zeroed = set(zeroed)
-    projection = []
-    for c in df.columns:
-        value = F.col(c)
-        if c in doubles:
-            value = F.when(flip, F.abs(value)).otherwise(value)
-        if c in zeroed:
-            value = F.when(zero, F.lit(0.0)).otherwise(value)
-        projection.append(value.alias(c))
-    return df.filter(~delete).select(*projection)
+
+def repair_negative_fares(df: DataFrame, **options) -> DataFrame:
+    """Applies `negative_fare_changes` in one filter and one projection."""
+    delete, values = negative_fare_changes(df.schema, **options)
+    return df.filter(~delete).withColumns(values)
 
 
 def reconcile_total(df: DataFrame, parts=MONEY_COMPONENTS, total: str = TOTAL) -> DataFrame:

@@ -18,7 +18,7 @@ from taxilens import config, schemas
 from taxilens.functions.names import normalize_names
 from taxilens.functions.timefns import parse_time_text
 from taxilens.sources.sinks import write_parquet
-from taxilens.sources.tables import read_green_raw
+from taxilens.sources.tables import read_green_raw, read_trips_csv
 
 _PICKUP_OK = "__pickup_ok"
 
@@ -54,6 +54,7 @@ def quarantined_green(raw: DataFrame, pickup: str = schemas.GREEN_PICKUP,
     return named.filter(~times_parse(pickup, dropoff))
 
 
+NUMBER = r"\A([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 STATUS = "status"
 TYPED, QUARANTINE = "typed", "quarantine"
 RAW_PREFIX = "raw_"
@@ -66,12 +67,24 @@ def triaged_green(raw: DataFrame, pickup: str = schemas.GREEN_PICKUP,
     `raw_<column>`. Writing this frame partitioned by status gives the typed
     table and the quarantine from a single scan of the input."""
     named = normalize_names(raw)
-    ok = times_parse(pickup, dropoff)
-    times = (pickup, dropoff)
-    return named.select(
-        *[F.when(ok, parse_time_text(F.col(c))).alias(c) if c in times else F.col(c)
-          for c in named.columns],
-        *[F.when(~ok, F.col(c)).alias(RAW_PREFIX + c) for c in times],
+    return _triaged(named, {c: parse_time_text(F.col(c)) for c in (pickup, dropoff)}, times_parse(pickup, dropoff))
+
+
+def triaged_text(raw: DataFrame) -> DataFrame:
+    """`triaged_green` for rows read from CSV, where numbers are text as well. A row with a number field
+    that is neither null nor a number goes to the quarantine too."""
+    numbers = [f.name for f in schemas.GREEN_RAW_SCHEMA.fields if not isinstance(f.dataType, T.StringType)]
+    ok = times_parse()
+    for c in numbers:
+        ok = ok & (F.col(c).isNull() | F.col(c).rlike(NUMBER))
+    typed = {c: parse_time_text(F.col(c)) for c in (schemas.GREEN_PICKUP, schemas.GREEN_DROPOFF)}
+    return _triaged(raw, typed | {c: F.col(c).try_cast("double") for c in numbers}, ok)
+
+
+def _triaged(rows: DataFrame, typed: dict[str, Column], ok: Column) -> DataFrame:
+    return rows.select(
+        *[F.when(ok, typed[c]).alias(c) if c in typed else F.col(c) for c in rows.columns],
+        *[F.when(~ok, F.col(c)).alias(RAW_PREFIX + c) for c in typed],
         F.when(ok, F.lit(TYPED)).otherwise(F.lit(QUARANTINE)).alias(STATUS))
 
 
@@ -86,12 +99,12 @@ def read_typed(spark: SparkSession, out: str, extra=()) -> DataFrame:
     return _read_status(spark, out, TYPED, extra).select(*schemas.GREEN_COLUMNS)
 
 
-def read_quarantine(spark: SparkSession, out: str, extra=()) -> DataFrame:
-    """The quarantined rows of a triaged output folder, exactly as they came in."""
-    rows = _read_status(spark, out, QUARANTINE, extra)
-    times = (schemas.GREEN_PICKUP, schemas.GREEN_DROPOFF)
-    return rows.select(*[F.col(RAW_PREFIX + c).alias(c) if c in times else F.col(c)
-                         for c in schemas.GREEN_COLUMNS])
+def read_quarantine(spark: SparkSession, out: str, extra=(), text: bool = False) -> DataFrame:
+    """The quarantined rows of a triaged output folder, exactly as they came in; `text` for rows from CSV."""
+    parsed = [f.name for f in schemas.GREEN_TYPED_SCHEMA.fields if not isinstance(f.dataType, T.StringType)] if text \
+        else [schemas.GREEN_PICKUP, schemas.GREEN_DROPOFF]
+    rows = _read_status(spark, out, QUARANTINE, [*extra, *(T.StructField(RAW_PREFIX + c, T.StringType()) for c in parsed[2:])])
+    return rows.select(*[F.col(RAW_PREFIX + c).alias(c) if c in parsed else F.col(c) for c in schemas.GREEN_COLUMNS])
 
 
 def _read_status(spark: SparkSession, out: str, status: str, extra) -> DataFrame:
@@ -121,6 +134,13 @@ def green_ingest_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_green(spark, read_green_raw(spark, data_dir), ingest_path(spark, data_dir))
 
 
+def ingest_green_csv(spark: SparkSession, export: str, out: str) -> DataFrame:
+    """Types a CSV export of green trips and returns the typed table as stored. Rows with unreadable times
+    or numbers are kept, as text, in the quarantine (`read_quarantine` with `text=True`)."""
+    write_parquet(triaged_text(read_trips_csv(spark, export)), out, partition_by=[STATUS])
+    return read_typed(spark, out)
+
+
 GREEN_INGEST_TYPED_SQL = """
 SELECT * REPLACE (
   try_strptime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S') AS lpep_pickup_datetime,

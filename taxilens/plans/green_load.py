@@ -13,7 +13,7 @@ from taxilens.plans.green_clean import ZONE_COLUMNS, clean_green
 from taxilens.plans.green_ingest import quarantined_green, type_green
 from taxilens.sources.fs import version
 from taxilens.sources.sinks import (
-    Warehouse, add_build, flatten_for_files, latest_build, materialize_once, write_csv, write_parquet,
+    Scratch, Warehouse, add_build, flatten_for_files, latest_build, materialize_once, write_csv, write_parquet,
 )
 from taxilens.sources.tables import GREEN_TRIPS, INPUT_ORDER, read_green_raw, read_zones, table_path
 
@@ -29,7 +29,7 @@ def green_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     root = f"{config.output_root(spark, data_dir)}/green"
     trips = version(spark, table_path(data_dir, GREEN_TRIPS))
     return {name: f"{root}/{name}" for name in ("enriched", "enriched_csv", "by_month", "reports")} \
-        | {name: f"{root}/{name}/{trips}" for name in ("clean", "lookup", "quarantine")}
+        | {name: f"{root}/{name}/{trips}" for name in ("clean", "lookup", "quarantine", "trips", "fit", "later")}
 
 
 def gazetteer(zones: DataFrame) -> DataFrame:
@@ -49,7 +49,8 @@ def extract_clean(spark: SparkSession, raw: DataFrame, clean_out: str, lookup_ou
     Completeness is checked before anything is fitted, so a rerun after a
     finished write costs one read. Returns (cleaned, lookup, built).
     """
-    cleaned, built = materialize_once(spark, clean_out, lambda: clean_green(raw)[0])
+    with Scratch(spark) as scratch:
+        cleaned, built = materialize_once(spark, clean_out, lambda: clean_green(raw, keep=scratch.keep)[0])
     lookup, _ = materialize_once(spark, lookup_out, lambda: zone_lookup(cleaned))
     return cleaned, lookup, built
 
@@ -83,8 +84,9 @@ def green_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the cleaned table as stored."""
     paths = green_paths(spark, data_dir)
     add_build(quarantined_green(read_green_raw(spark, data_dir)), paths["quarantine"])
-    cleaned, _ = clean_green(read_green_raw(spark, data_dir, keep_order=True))
-    stored = spark.read.parquet(add_build(cleaned, paths["clean"]))
+    with Scratch(spark) as scratch:
+        cleaned, _ = clean_green(read_green_raw(spark, data_dir, keep_order=True), keep=scratch.keep)
+        stored = spark.read.parquet(add_build(cleaned, paths["clean"]))
     add_build(zone_lookup(stored), paths["lookup"])
     return stored
 

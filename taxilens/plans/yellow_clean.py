@@ -21,7 +21,7 @@ from taxilens import config, schemas
 from taxilens.functions.names import normalize_names
 from taxilens.functions.timefns import duration_seconds, iso_week, total_minutes, weekend_flag
 from taxilens.operators import dedup, encoding
-from taxilens.sources.sinks import Warehouse, write_csv, write_parquet
+from taxilens.sources.sinks import Scratch, Warehouse, read_csv_output, write_csv, write_parquet
 from taxilens.sources.tables import INPUT_ORDER, read_yellow
 
 PICKUP = schemas.YELLOW_PICKUP
@@ -88,7 +88,7 @@ def wide_lookup(indexed: DataFrame, columns=schemas.YELLOW_INDEXED_COLUMNS) -> D
 
 def yellow_paths(spark: SparkSession, data_dir: str) -> dict[str, str]:
     root = f"{config.output_root(spark, data_dir)}/yellow"
-    return {name: f"{root}/{name}" for name in ("clean", "lookup_csv")}
+    return {name: f"{root}/{name}" for name in ("clean", "lookup_csv", "lookup_long_csv")}
 
 
 def run_yellow_job(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -119,6 +119,16 @@ def yellow_wide_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def yellow_clean_lookup_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value-and-code lookup of the cleaned yellow table in long form, written as CSV and read back."""
+    with Scratch(spark) as scratch:
+        kept = scratch.keep(features_frame(read_yellow(spark, data_dir, keep_order=True)).select(*schemas.YELLOW_INDEXED_COLUMNS))
+        codes = codes_for(kept)
+        path = yellow_paths(spark, data_dir)["lookup_long_csv"]
+        write_csv(codes, path)
+    return read_csv_output(spark, path, codes.schema)
+
+
 def _code_sql(column: str) -> str:
     return (f"c_{column} AS (SELECT {column} AS v, row_number() OVER (ORDER BY {column} IS NULL, "
             f"count(*) DESC, {column}) - 1 AS code FROM f GROUP BY {column})")
@@ -149,3 +159,8 @@ SELECT DISTINCT {", ".join(f"f.{c}, CAST(c_{c}.code AS DOUBLE) AS {c}_indexed"
                           for c in schemas.YELLOW_INDEXED_COLUMNS)}
 FROM f {" ".join(f"LEFT JOIN c_{c} ON f.{c} IS NOT DISTINCT FROM c_{c}.v" for c in schemas.YELLOW_INDEXED_COLUMNS)}
 """
+
+YELLOW_CLEAN_LOOKUP_LONG_SQL = YELLOW_CLEAN_JOB_SQL.split("\nSELECT ")[0] + "\nSELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, v AS value, CAST(code AS DOUBLE) AS code, "
+    f"(SELECT count(*) FROM f WHERE f.{c} IS NOT DISTINCT FROM v) AS trip_count FROM c_{c}"
+    for c in schemas.YELLOW_INDEXED_COLUMNS) + ")\n"

@@ -46,3 +46,9 @@ def version(spark: SparkSession, path: str) -> str:
         status = files.next()
         found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
     return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller itself created in this run."""
+    hadoop_path, fs = _path_and_fs(spark, path)
+    fs.delete(hadoop_path, True)

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from taxilens import config
 from taxilens.functions.names import quoted
-from taxilens.sources.fs import child_names, is_committed
+from taxilens.sources.csv import CSV_FORM, CSV_READ
+from taxilens.sources.fs import child_names, is_committed, remove_own_folder
 
 
 def flatten_for_files(df: DataFrame) -> DataFrame:
@@ -48,13 +49,14 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, replace_partition
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes CSV with a header, quoting fields that hold commas."""
-    flatten_for_files(df).write.mode("overwrite").option("header", True) \
-        .option("escape", '"').csv(path)
+    """Writes CSV with a header that loses nothing: null is an empty field, empty text is `""`,
+    and commas, quotes, line breaks and outer spaces stay as they are."""
+    flatten_for_files(df).write.mode("overwrite").options(**CSV_FORM, emptyValue='""').csv(path)
 
 
 def read_csv_output(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(path)
+    """Reads back what `write_csv` wrote."""
+    return spark.read.options(**CSV_READ).schema(schema).csv(path)
 
 
 def report_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -97,6 +99,33 @@ def materialize_once(spark: SparkSession, path: str, build) -> tuple[DataFrame,
     return spark.read.parquet(folder), built
 
 
+class Scratch:
+    """Intermediate tables of one job, as Parquet in a new folder under the checkpoint folder.
+
+    Used in a `with` block, at whose end the folder is removed. Frames that read it must be
+    written before that.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = f"{config.checkpoint_base(spark)}/scratch-{uuid.uuid4().hex}"
+        self.tables = 0
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self.tables:
+            remove_own_folder(self.spark, self.root)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Stores the frame and returns it as stored."""
+        self.tables += 1
+        path = f"{self.root}/{self.tables}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """Named tables replaced or created as a unit.
 

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from taxilens import schemas
 from taxilens.functions.names import normalize_names
+from taxilens.sources.csv import CSV_READ
 from taxilens.sources.fs import is_directory
 
 # Name of the bookkeeping column holding struct(file, row): input order.
@@ -25,8 +26,7 @@ GREEN_TRIPS = "green_trips"
 YELLOW_TRIPS = "yellow_trips"
 ZONES = "zones"
 
-# Field texts that pandas' CSV reader reads as missing by default; the green
-# export is read with the same set so that both readers agree.
+# Field texts that pandas' CSV reader reads as missing by default.
 PANDAS_NULL_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
     "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
@@ -78,17 +78,16 @@ def null_tokens_to_null(column: Column, tokens=PANDAS_NULL_TOKENS) -> Column:
     return F.when(column.isin(*tokens), F.lit(None).cast("string")).otherwise(column)
 
 
-def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   null_tokens=PANDAS_NULL_TOKENS, keep_order: bool = False) -> DataFrame:
-    """Reads a trip CSV export with a header.
+def read_trips_csv(spark: SparkSession, path: str, columns=schemas.GREEN_COLUMNS, null_tokens=(),
+                   keep_order: bool = False) -> DataFrame:
+    """Reads the named columns of a trip CSV export with a header, every field as the text it is.
 
-    Every field is read as text, names are normalized (spaces to `_`, lower
-    case), whole-field missing tokens become null, and the fields are cast to
-    `schema` (by default the raw green layout). A number that does not parse
-    becomes null. Quoted fields keep their commas (`Queens,Hollis`).
+    Names are normalized (spaces to `_`, lower case); an export without one of the columns is an
+    error. An empty field is null and a quoted empty one is empty text. Commas, quotes, backslashes,
+    line breaks and outer spaces survive. Fields that equal one of `null_tokens` become null too,
+    for exports made for pandas (`PANDAS_NULL_TOKENS`).
     """
-    schema = schema or schemas.GREEN_RAW_SCHEMA
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = spark.read.options(**CSV_READ).csv(path)
     if keep_order:
         # Splits of one file may be read by tasks in any order, so the order
         # is (file, split start, position within the read), not the id alone.
@@ -96,19 +95,14 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType | None =
                          F.col("_metadata.file_block_start").alias("__block"),
                          F.monotonically_increasing_id().alias("__row"))
     raw = normalize_names(raw)
-    present = set(raw.columns)
-    columns = []
-    for field in schema.fields:
-        if field.name in present:
-            text = null_tokens_to_null(F.col(field.name), null_tokens)
-            value = text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
-        else:
-            value = F.lit(None).cast(field.dataType)
-        columns.append(value.alias(field.name))
+    missing = [c for c in columns if c not in raw.columns]
+    if missing:
+        raise ValueError(f"the export at {path} lacks the columns {missing}")
+    fields = [(null_tokens_to_null(F.col(c), null_tokens) if null_tokens else F.col(c)).alias(c) for c in columns]
     if keep_order:
-        columns.append(F.struct(F.col("__file").alias("file"), F.col("__block").alias("block"),
-                                F.col("__row").alias("row")).alias(INPUT_ORDER))
-    return raw.select(*columns)
+        fields.append(F.struct(F.col("__file").alias("file"), F.col("__block").alias("block"),
+                               F.col("__row").alias("row")).alias(INPUT_ORDER))
+    return raw.select(*fields)
 
 
 def stream_reader(spark: SparkSession, path: str, schema: T.StructType,

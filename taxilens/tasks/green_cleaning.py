@@ -385,17 +385,17 @@ def treat_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlier stage of the green job on its own, over green trips with
     parsed times: deletions, fence replacements fitted on the rows that reach
     them, toll cap, totals. An unreadable time is null and deletes no trip."""
-    from taxilens.plans.green_clean import GreenFit
-    from taxilens.plans.green_clean import treat_outliers as outlier_stage
     from taxilens.plans.green_ingest import parse_green_times
+    from taxilens.plans.green_rules import OUTLIERS, GreenFit, apply_rules
 
-    return outlier_stage(parse_green_times(read_green_raw(spark, data_dir)), GreenFit())
+    treated = apply_rules(parse_green_times(read_green_raw(spark, data_dir)), GreenFit(), OUTLIERS)
+    return treated.withColumn("trip_duration_minutes", minutes_past_hour(duration_seconds(F.col(schemas.GREEN_PICKUP), F.col(schemas.GREEN_DROPOFF))))
 
 
 def _fenced_sql(column: str, q: str, swapped: bool = False) -> str:
     low, high = (f"{q}[4]", f"{q}[1]") if swapped else (f"{q}[1]", f"{q}[4]")
-    return (f"CASE WHEN {column} < {q}[2] - 2.5 * ({q}[3] - {q}[2]) THEN {low} "
-            f"WHEN {column} > {q}[3] + 2.5 * ({q}[3] - {q}[2]) THEN {high} ELSE {column} END AS {column}")
+    return (f"CASE WHEN {column} < {q}[2] - 2.5 * ({q}[3] - {q}[2]) - 1e-9 THEN {low} "
+            f"WHEN {column} > {q}[3] + 2.5 * ({q}[3] - {q}[2]) + 1e-9 THEN {high} ELSE {column} END AS {column}")
 
 
 _PROBS = "[0.1, 0.25, 0.75, 0.9]"

@@ -342,20 +342,31 @@ def test_gap_free_index_with_repeated_sort_keys(spark):
 
 
 def test_csv_reader_nulls_quotes_and_order(spark, tmp_path):
-    from taxilens.sources.tables import INPUT_ORDER, read_trips_csv
+    from taxilens.sources.tables import INPUT_ORDER, PANDAS_NULL_TOKENS, read_trips_csv
 
     path = tmp_path / "trips.csv"
     # A made-up export: a quoted zone with a comma, pandas-style missing tokens.
     path.write_text("Vendor,PU Location,Passenger Count,Payment Type\n"
                     'A,"Queens,Hollis",1,Cash\n'
                     "B,NA,nan,N/A\n"
-                    "C,Bronx,x,\n")
-    schema = "vendor string, pu_location string, passenger_count double, payment_type string"
-    from pyspark.sql.types import _parse_datatype_string
-    df = read_trips_csv(spark, str(path), _parse_datatype_string(schema), keep_order=True)
-    rows = df.orderBy(INPUT_ORDER).collect()
-    assert [(r["vendor"], r["pu_location"], r["passenger_count"], r["payment_type"]) for r in rows] == [
-        ("A", "Queens,Hollis", 1.0, "Cash"), ("B", None, None, None), ("C", "Bronx", None, None)]
+                    'C,Bronx,x,""\n')
+    columns = ["vendor", "pu_location", "passenger_count", "payment_type"]
+    rows = read_trips_csv(spark, str(path), columns, keep_order=True).orderBy(INPUT_ORDER).collect()
+    assert [tuple(r)[:4] for r in rows] == [("A", "Queens,Hollis", "1", "Cash"), ("B", "NA", "nan", "N/A"), ("C", "Bronx", "x", "")]
+    rows = read_trips_csv(spark, str(path), columns, PANDAS_NULL_TOKENS).collect()
+    assert sorted(map(tuple, rows))[1] == ("B", None, None, None)
+    with pytest.raises(ValueError, match="tolls"):
+        read_trips_csv(spark, str(path), ["vendor", "tolls"])
+
+
+def test_csv_survives_any_text(spark, tmp_path):
+    from taxilens.sources.sinks import read_csv_output, write_csv
+
+    texts = [None, "", " ", "a ", ' "x', '"', '""', 'a"b', "a,b", "a\nb", "\n", "\\", "a\\", '\\"', '\\,"', "NA", "é漢", "\r\n", "x\ry", "\t", "#a"]
+    df = spark.createDataFrame([(i, t, t, i / 3) for i, t in enumerate(texts)], "i int, a string, b string, c double")
+    write_csv(df, f"{tmp_path}/csv")
+    back = read_csv_output(spark, f"{tmp_path}/csv", df.schema)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
 def test_exclude_rows_and_small_profiles(spark):

@@ -11,6 +11,7 @@ import pytest
 from helpers import as_multiset, duck
 from taxilens.plans import green_ingest, green_load, yellow_clean
 from taxilens.streaming import jobs as streaming
+from taxilens.tasks import fleet_reports as fr
 from taxilens.tasks import green_cleaning as gc
 from taxilens.tasks import green_reports as gr
 from taxilens.tasks import profiles as pr
@@ -75,6 +76,11 @@ CASES = {
     "yellow_key_dedup": (yr.yellow_key_dedup, yr.YELLOW_KEY_DEDUP_SQL),
     "yellow_features": (yr.yellow_features, yr.YELLOW_FEATURES_SQL),
     "yellow_frequency_codes": (yr.yellow_frequency_codes, yr.YELLOW_FREQUENCY_CODES_SQL),
+    "zone_flow_balance": (fr.zone_flow_balance, fr.ZONE_FLOW_BALANCE_SQL),
+    "zones_to_geocode": (fr.zones_to_geocode, fr.ZONES_TO_GEOCODE_SQL),
+    "trip_column_cardinality": (fr.trip_column_cardinality, fr.TRIP_COLUMN_CARDINALITY_SQL),
+    "tip_drivers": (fr.tip_drivers, fr.TIP_DRIVERS_SQL),
+    "green_daily_revenue": (fr.green_daily_revenue, fr.GREEN_DAILY_REVENUE_SQL),
     "fleet_payment_summary": (yr.fleet_payment_summary, yr.FLEET_PAYMENT_SUMMARY_SQL),
 }
 
@@ -90,6 +96,8 @@ WRITING_CASES = {
     "stream_green_ingest": (streaming.stream_green_ingest, green_ingest.GREEN_INGEST_TYPED_SQL),
     "yellow_clean_job": (yellow_clean.yellow_clean_job, yellow_clean.YELLOW_CLEAN_JOB_SQL),
     "yellow_wide_lookup": (yellow_clean.yellow_wide_lookup, yellow_clean.YELLOW_WIDE_LOOKUP_SQL),
+    "yellow_clean_lookup_long": (yellow_clean.yellow_clean_lookup_long, yellow_clean.YELLOW_CLEAN_LOOKUP_LONG_SQL),
+    "green_by_yellow_codes": (fr.green_by_yellow_codes, fr.GREEN_BY_YELLOW_CODES_SQL),
     "stream_zone_hour_counts": (streaming.stream_zone_hour_counts, streaming.STREAM_ZONE_HOUR_COUNTS_SQL),
 }
 

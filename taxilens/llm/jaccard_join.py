@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +14,6 @@ from pyspark.sql import functions as F
 from taxilens import config
 from taxilens.llm.text import portions, word_hashes
 
-BUCKET_BITS = 18
-RANGE_BITS = 5
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                  0xA0761D6478BD642F, 0xE7037ED1A0B428DB], dtype=np.uint64)
 
@@ -32,24 +31,6 @@ def shingles(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
         yield np.unique(out ^ (out >> np.uint64(29)))
 
 
-def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How many shingles fall into each hash bucket, over all texts. The table has a fixed size;
-    it only orders shingles, so sharing a bucket costs time, never a link."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-        for b in batches:
-            for part in portions(b["text"]):
-                for x in shingles(b["text"].iloc[part].tolist(), size):
-                    np.add.at(total, (x >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), 1)
-        at = np.flatnonzero(total)
-        yield pd.DataFrame({"bucket": at, "n": total[at]})
-
-    found = docs.select("text").mapInPandas(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
-    out[found["bucket"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
-    return out
-
-
 def components(links: DataFrame, steps: int | None = None) -> DataFrame:
     """Smallest id reachable from each id of `a`-`b` links, as (id, component).
 
@@ -69,80 +50,115 @@ def components(links: DataFrame, steps: int | None = None) -> DataFrame:
     return labels.withColumnRenamed("c", "component")
 
 
+def _sketch(grams: np.ndarray) -> np.ndarray:
+    """Parities of the set's members per hash value of 10 bits. Sets differ in at least as many members as
+    their sketches do in bits."""
+    odd = np.bincount((grams >> np.uint64(20)).astype(np.int64) & 1023, minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _digest(grams: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
+
+
 def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Every doc_id with `n_shingles` and `component_id`, the smallest doc_id reachable by links.
 
-    Two texts link when 100 * shared shingles >= percent * all their shingles. Texts with equal
-    sets count as one. Candidates share a shingle of their prefixes, the rarest ones, and pass
-    the length, positional and suffix filters. First each bucket's members are compared with its
-    smallest id; then only members of different groups are compared with one another, so a
-    large group of copies is not expanded into pairs. No link between groups is lost.
+    Two texts link when 100 * shared shingles >= percent * all their shingles. Texts with equal sets
+    count as one, and a null, empty or wordless text has no links. A row with a null id is in the
+    result, but stands for itself only. Other columns are not read.
+
+    1. A text without a partner is found by its own shingles: those that sort lowest by hash are
+       counted over all texts, and if too many of them occur in no other set, no set shares enough.
+    2. The sets that remain are ordered rare-first by exact frequency. Sets that link share a shingle
+       within the first few, their prefixes; shingles of one set only need no posting.
+    3. Of the sets that share a prefix shingle, each is compared with one of them, the one where it comes
+       earliest, as in an original and its copies. Candidates pass the length, positional and suffix filters
+       (`_sketch`), and each pair is verified once.
+    4. Only sets still in different groups are then compared with one another, so a large group of copies
+       is not expanded into pairs, and no link between groups is lost.
     """
     spark = docs.sparkSession
-    config.checkpoint_dir(spark)
+    folder = config.checkpoint_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    weight = spark.sparkContext.broadcast(_frequencies(docs, size))
+    spare = F.expr(f"n - ({percent} * n + 99) div 100")  # shingles that need not be shared
 
-    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def outline(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for place in portions(b["text"]):
                 part, rows = b.iloc[place], []
                 for x in shingles(part["text"].tolist(), size):
-                    x = x[np.lexsort((x, weight.value[(x >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)]))]
-                    p = len(x) - -(-percent * len(x) // 100) + 1 if len(x) else 0
-                    rows.append((len(x), xxhash.xxh3_64_intdigest(x.tobytes()) - (1 << 63), x[:p].view(np.int64),
-                                 np.minimum(np.bincount((x >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=1 << RANGE_BITS),
-                                            32_767).astype(np.int16)))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [r[0] for r in rows],
-                                    "sig": [r[1] for r in rows], "prefix": [r[2] for r in rows], "ranges": [r[3] for r in rows]})
-
-    sets = docs.mapInPandas(prefixes, "doc_id long, n int, sig long, prefix array<long>, ranges array<smallint>").checkpoint()
+                    first = len(x) + (-percent * len(x) // 100) + max(1, len(x) // 10)
+                    rows.append((len(x), _digest(x), x[:first].view(np.int64)))
+                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n": [r[0] for r in rows], "sig": [r[1] for r in rows], "low": [r[2] for r in rows]})
+
+    path = f"{folder}/sets-{uuid.uuid4().hex}"
+    docs.mapInPandas(outline, "doc_id long, n int, sig long, low array<long>").write.parquet(path)
+    sets = spark.read.parquet(path)
+    lone = sets.select("sig", F.explode("low").alias("gram")).groupBy("gram").agg(F.min("sig").alias("sig"), F.max("sig").alias("other")) \
+        .where("sig = other").groupBy("sig").agg(F.count("*").alias("lone"))
     classes = sets.where("n > 0").groupBy("n", "sig").agg(F.min("doc_id").alias("rep"))
-    reps = sets.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    posts = reps.select("doc_id", "n", F.posexplode("prefix").alias("i", "gram"))
-    shared = posts.join(posts.groupBy("gram").agg(F.count("*").alias("k"), F.min_by(F.struct("doc_id", "n", "i"), "doc_id").alias("first"))
-                        .where("k > 1"), "gram").drop("k").checkpoint()
+    # The lowest shingles of a slightly smaller partner may end one earlier.
+    open_ = classes.join(lone, "sig", "left").where(F.coalesce("lone", F.lit(0)) <= spare + 1).select(F.col("rep").alias("doc_id"), "sig").checkpoint()
+
+    def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for place in portions(b["text"]):
+                part = b.iloc[place]
+                rows = [(i, len(x), x.view(np.int64), _sketch(x)) for i, sig, x in
+                        zip(part["doc_id"], part["sig"], shingles(part["text"].tolist(), size), strict=True) if _digest(x) == sig]
+                yield pd.DataFrame(rows, columns=["doc_id", "n", "grams", "sketch"])
+
+    path = f"{folder}/members-{uuid.uuid4().hex}"
+    docs.join(open_, "doc_id").mapInPandas(members, "doc_id long, n int, grams array<long>, sketch array<long>").write.parquet(path)
+    full = spark.read.parquet(path)
+    grams = full.select("doc_id", "n", F.explode("grams").alias("gram"))
+    common = grams.groupBy("gram").agg(F.count("*").alias("f")).where("f > 1")
+    order = F.sort_array(F.collect_set(F.struct("f", "gram")))
+    lone = F.col("n") - F.size("g")
+    posts = grams.join(common, "gram").groupBy("doc_id", "n").agg(order.alias("g")).where(lone <= spare) \
+        .select("doc_id", "n", lone.alias("lone"), F.posexplode(F.slice("g", F.lit(1), (spare + 1 - lone).cast("int"))).alias("i", "p")) \
+        .select("doc_id", "n", (F.col("lone") + F.col("i")).alias("i"), "p.gram").checkpoint()
+    hubs = posts.groupBy("gram").agg(F.count("*").alias("k"), F.min(F.struct("i", "doc_id", "n")).alias("hub")).where("k > 1")
 
     def could(n, i, m, j):
+        """The length and positional filters for sets of n and m shingles, of which one is the i-th and j-th."""
         most = F.least(i, j) + F.least(n - i, m - j)
         return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * most >= percent * (n + m))
 
     def close(n, p, m, q):
-        """The suffix filter: sets differ in at least as many shingles as their counts per hash range do."""
-        apart = F.aggregate(F.zip_with(p, q, lambda s, t: F.abs(s - t)), F.lit(0), lambda total, d: total + d)
+        """The suffix filter over whole sets."""
+        apart = F.aggregate(F.zip_with(p, q, lambda s, t: F.bit_count(s.bitwiseXOR(t))), F.lit(0), lambda total, d: total + d)
         return (100 + percent) * apart <= (100 - percent) * (n + m)
 
+    def side(key: str, **columns: str) -> DataFrame:
+        return full.select(F.col("doc_id").alias(key), *(F.col(c).alias(name) for name, c in columns.items()))
+
     def verified(pairs: DataFrame) -> DataFrame:
         def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for b in batches:
-                keep = []
-                for s, t in zip(b["s"], b["t"], strict=True):
-                    x, y = shingles([s, t], size)
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield b.loc[keep, ["a", "b"]]
-
-        texts = docs.withColumnRenamed("doc_id", "a")
-        return pairs.join(texts.withColumnRenamed("text", "s"), "a") \
-            .join(texts.select(F.col("a").alias("b"), F.col("text").alias("t")), "b") \
-            .select("a", "b", "s", "t").mapInPandas(check, "a long, b long").checkpoint()
-
-    f = F.col("first")
-    stars = shared.where((F.col("doc_id") != f["doc_id"]) & could(F.col("n"), F.col("i"), f["n"], f["i"])) \
-        .select(f["doc_id"].alias("a"), F.col("doc_id").alias("b")).distinct()
-    side = lambda key, n, ranges: reps.select(F.col("doc_id").alias(key), F.col("n").alias(n), F.col("ranges").alias(ranges))
-    links = verified(stars.join(side("a", "n", "p"), "a").join(side("b", "m", "q"), "b").where(close(*map(F.col, "npmq"))).select("a", "b"))
-    known = components(links, steps=1)
-    marked = shared.drop("first").join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
-        .withColumn("c", F.coalesce("component", "doc_id")).drop("component") \
-        .join(reps.select("doc_id", "ranges"), "doc_id")
+                both = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(b["s"], b["t"], strict=True)]
+                yield b.loc[[100 * k >= percent * (len(x) + len(y) - k) for k, x, y in zip(both, b["s"], b["t"], strict=True)], ["a", "b"]]
+
+        return pairs.join(side("a", s="grams"), "a").join(side("b", t="grams"), "b").select("a", "b", "s", "t") \
+            .mapInPandas(check, "a long, b long").checkpoint()
+
+    h = F.col("hub")
+    stars = posts.join(hubs, "gram").where((F.col("doc_id") != h["doc_id"]) & could(F.col("n"), F.col("i"), h["n"], h["i"])) \
+        .select(F.least(h["doc_id"], "doc_id").alias("a"), F.greatest(h["doc_id"], "doc_id").alias("b")).distinct() \
+        .join(side("a", n="n", p="sketch"), "a").join(side("b", m="n", q="sketch"), "b").where(close(*map(F.col, "npmq"))).select("a", "b").checkpoint()
+    links = verified(stars)
+    known = components(links)
+    marked = posts.join(known.withColumnRenamed("id", "doc_id"), "doc_id", "left") \
+        .withColumn("c", F.coalesce("component", "doc_id")).drop("component")
     mixed = marked.groupBy("gram").agg(F.min("c").alias("lo"), F.max("c").alias("hi"), F.count("*").alias("k")).where("lo < hi and k > 2")
-    open_ = marked.join(mixed.select("gram"), "gram")
-    x, y = open_.alias("x"), open_.alias("y")
+    left = marked.join(mixed.select("gram"), "gram").join(side("doc_id", sketch="sketch"), "doc_id")
+    x, y = left.alias("x"), left.alias("y")
     rest = x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.c") != F.col("y.c"))
-                  & could(*map(F.col, ("x.n", "x.i", "y.n", "y.i"))) & close(*map(F.col, ("x.n", "x.ranges", "y.n", "y.ranges")))) \
+                  & could(*map(F.col, ("x.n", "x.i", "y.n", "y.i"))) & close(*map(F.col, ("x.n", "x.sketch", "y.n", "y.sketch")))) \
         .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti")
-    final = components(links.union(verified(rest)).union(known.where("id != component").select("component", "id")))
+    more = verified(rest)
+    final = components(links.union(more)) if more.limit(1).count() else known
     top = classes.join(final.withColumnRenamed("id", "rep"), "rep", "left") \
         .select("n", "sig", F.coalesce("component", "rep").alias("component_id"))
     return sets.select("doc_id", "n", "sig").join(top, ["n", "sig"], "left") \

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from taxilens import config
 from taxilens.functions.names import quoted
-from taxilens.sources.csv import CSV_FORM, CSV_READ
+from taxilens.sources.csv_form import CSV_FORM, CSV_READ
 from taxilens.sources.fs import child_names, is_committed, remove_own_folder
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from taxilens import schemas
 from taxilens.functions.names import normalize_names
-from taxilens.sources.csv import CSV_READ
+from taxilens.sources.csv_form import CSV_READ
 from taxilens.sources.fs import is_directory
 
 # Name of the bookkeeping column holding struct(file, row): input order.

@@ -116,7 +116,8 @@ def group(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     common = grams.groupBy("gram").agg(F.count("*").alias("f")).where("f > 1")
     order = F.sort_array(F.collect_set(F.struct("f", "gram")))
     lone = F.col("n") - F.size("g")
-    posts = grams.join(common, "gram").groupBy("doc_id", "n").agg(order.alias("g")).where(lone <= spare) \
+    # Dealing the rows out first ships them bare; partial lists of one shingle each would take three times the room.
+    posts = grams.join(common, "gram").repartition("doc_id").groupBy("doc_id", "n").agg(order.alias("g")).where(lone <= spare) \
         .select("doc_id", "n", lone.alias("lone"), F.posexplode(F.slice("g", F.lit(1), (spare + 1 - lone).cast("int"))).alias("i", "p")) \
         .select("doc_id", "n", (F.col("lone") + F.col("i")).alias("i"), "p.gram").checkpoint()
     hubs = posts.groupBy("gram").agg(F.count("*").alias("k"), F.min(F.struct("i", "doc_id", "n")).alias("hub")).where("k > 1")

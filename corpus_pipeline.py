@@ -27,16 +27,19 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each near-duplicate group (5 words, 80 %).
 
-    Ids may be null or repeated, so rows are told apart by a key of their own. It is stored
-    with them, since computing it again could number them differently.
+    Ids may be null or repeated, so rows are told apart by a hash of id and text. Rows equal in both are
+    copies of one another, of which one stays, also if they are empty. A null id counts as the largest.
     """
-    path = f"{config.checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
-    docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = docs.select(*COLUMNS, F.xxhash64("doc_id", "text").alias("_row"))
     groups = jaccard_join.group(rows.select(F.col("_row").alias("doc_id"), "text"))
-    kept = groups.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row") \
-        .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*COLUMNS)
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").distinct() \
+        .join(rows.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")), "_row").checkpoint()
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row")).alias("first"))
+    others = members.join(first, "component_id").where(F.col("_row") != F.col("first._row")).select("_row")
+    repeated = members.where("n > 1").select("_row")
+    kept = rows.join(others, "_row", "left_anti")
+    copies = kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row", "doc_id", "text"])
+    return kept.join(repeated, "_row", "left_anti").union(copies).select(*COLUMNS)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

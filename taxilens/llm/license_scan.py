@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from taxilens.llm.text import whole
 
 
+# What may stand between the parts of a grant. The bounds keep the search linear in the length of a text.
+GAP, NEAR = ".{0,300}", ".{0,60}"
+
+
 def gnu(version: str, name: str, short: str) -> str:
     """Pattern of a grant under a version of a GNU licence; without a version, under any."""
     if not version:
         return rf"under (the )?(terms of the )?(gnu {name}|(gnu )?{short}\b)"
-    return rf"\bunder .*version {version} of the gnu {name}|\bunder .*(gnu {name}|\b{short})(.* version | ?v ?| ){version}\b"
+    return rf"\bunder {GAP}version {version} of the gnu {name}|\bunder {GAP}(gnu {name}|\b{short})({NEAR} version | ?v ?| ){version}\b"
 
 
 GPL = ("general public license", "gpl")
@@ -40,8 +44,8 @@ SENTENCES = (
     ("gpl3", gnu("3", *GPL)),
     ("gpl2", gnu("2", *GPL)),
     ("gplFree", gnu("", *GPL)),
-    ("mpl2", r"\b(under|subject to) .*(mozilla public license,? (version |v ?)?|\bmpl ?v? ?)2\b"),
-    ("mpl11", r"\b(under|subject to) .*(mozilla public license,? (version |v ?)?|\bmpl ?v? ?)1 1\b"),
+    ("mpl2", rf"\b(under|subject to) {GAP}(mozilla public license,? (version |v ?)?|\bmpl ?v? ?)2\b"),
+    ("mpl11", rf"\b(under|subject to) {GAP}(mozilla public license,? (version |v ?)?|\bmpl ?v? ?)1 1\b"),
     ("mitName", r"(released|licensed|distributed) under the (terms of the )?mit license"),
     ("mitGrant", r"permission is hereby granted,? free of charge,? to any person obtaining a copy"),
     ("mitNotice", r"the above copyright notice and this permission notice shall be included"),
@@ -49,7 +53,7 @@ SENTENCES = (
     ("bsdGrant", r"redistribution and use in source and binary forms,? with or without modification"),
     ("bsdSource", r"redistributions of source code must retain the above copyright notice"),
     ("bsdBinary", r"redistributions in binary form must reproduce the above copyright notice"),
-    ("bsdNames", r"neither the name of .* may be used to endorse"),
+    ("bsdNames", rf"neither the name of {GAP} may be used to endorse"),
     *[(f"cc{name}{version}", rf"\bunder (an? |the )?(cc {short}|creative commons {long})( license)?,?( version)? {version}\b")
       for _, name, short, long in CREATIVE_COMMONS for version in (4, 3)],
     ("spdx", r"spdx license identifier"),
@@ -81,7 +85,7 @@ RULES = (
 # Found in every sentence that a pattern above fits.
 HINT = r"(?i)licen[sc]e|redistribut|permission|\bas[^a-z0-9,]+is\b|endorse|reserved|gpl|\bmpl|commons|\bcc[^a-z0-9,]+by"
 # An SPDX line and its licence expression.
-_NAME = r"\(*[A-Za-z0-9]+(?:[.:-][A-Za-z0-9]+)*\+?\)*"
+_NAME = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?\)*"
 SPDX = rf"(?i:SPDX-License-Identifier):[ \t]*({_NAME}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAME})*)"
 SPDX_MARK = "SPDX-License-Identifier="
 

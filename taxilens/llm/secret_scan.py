@@ -95,8 +95,11 @@ def joined(spans: Column | str) -> Column:
 
 
 def redact(df: DataFrame, text: str = "text") -> DataFrame:
-    """Replaces every span by `[secret]`; all other text and columns stay. Null stays null."""
+    """Replaces every span by `[secret]`; all other text and columns stay, also columns named like those of
+    `scan`. Null stays null and empty text empty."""
     names = df.columns
+    own = {c: f"caller{c}" for c in names if c.lower() in ("_base", "_found", "_spans")}
+    df = df.withColumnsRenamed(own)
     at = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def step(a: Column, x: Column) -> Column:
@@ -107,7 +110,8 @@ def redact(df: DataFrame, text: str = "text") -> DataFrame:
                         F.when(fresh, F.concat(a["out"], gap, F.lit("[secret]"))).otherwise(a["out"]).alias("out"))
 
     clean = F.aggregate("_spans", at, step, lambda a: F.concat(a["out"], F.substring(F.col(text), a["at"] + 1, F.length(text))))
-    return scan(df, text).withColumn(text, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text))).select(*names)
+    return scan(df, text).withColumn(text, F.when(F.size("_spans") > 0, clean).otherwise(F.col(text))) \
+        .select(*[F.col(f"`{own[c]}`").alias(c) if c in own else c for c in names])
 
 
 def secret_scan(spark, data_dir: str) -> DataFrame:

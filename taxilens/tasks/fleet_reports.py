@@ -82,6 +82,36 @@ WHERE location IS NOT NULL AND location NOT IN (SELECT Location FROM zones) GROU
 """
 
 
+def zone_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every zone text of the trips with the standard spelling of its zone.
+
+    Texts are alike if they differ only in letter case or white space. Of alike texts the gazetteer's come
+    first, then the more frequent, then the smaller. Only distinct texts are compared, never trips.
+    """
+    def ends(trips: DataFrame) -> DataFrame:
+        return trips.select(F.explode(F.array("pu_location", "do_location")).alias("zone_text"))
+
+    used = ends(read_green_raw(spark, data_dir)).union(ends(read_yellow(spark, data_dir))).where("zone_text is not null") \
+        .groupBy("zone_text").agg(F.count("*").alias("end_count"))
+    listed = read_zones(spark, data_dir, keep_order=False).select(F.col("Location").alias("zone_text"), F.lit(True).alias("listed")).distinct()
+    texts = used.join(listed, "zone_text", "full").withColumn(
+        "alike", F.trim(F.regexp_replace(F.lower("zone_text"), r"[\s\p{Z}]+", " ")))
+    best = Window.partitionBy("alike").orderBy(F.col("listed").isNull(), F.coalesce("end_count", F.lit(0)).desc(), "zone_text")
+    return texts.withColumns({"zone": F.first("zone_text").over(best), "in_gazetteer": F.first("listed").over(best).isNotNull()}) \
+        .where("end_count is not null").select("zone_text", "end_count", "zone", "in_gazetteer")
+
+
+ZONE_SPELLING_MAP_SQL = r"""
+WITH ends AS (SELECT unnest([pu_location, do_location]) AS t FROM green_trips
+              UNION ALL SELECT unnest([pu_location, do_location]) FROM yellow_trips),
+texts AS (SELECT t, sum(n) AS n, bool_or(g) AS g FROM (
+  SELECT t, 1 AS n, false AS g FROM ends WHERE t IS NOT NULL UNION ALL SELECT Location, 0, true FROM zones) GROUP BY t),
+ranked AS (SELECT *, first_value(t) OVER best AS zone, first_value(g) OVER best AS in_gazetteer FROM texts
+  WINDOW best AS (PARTITION BY trim(regexp_replace(lower(t), '[\s\p{Z}]+', ' ', 'g')) ORDER BY NOT g, n DESC, t))
+SELECT t AS zone_text, n AS end_count, zone, in_gazetteer FROM ranked WHERE n > 0
+"""
+
+
 def trip_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and the exact number of distinct values of every column of both trip tables."""
     return column_cardinality(read_green_raw(spark, data_dir), "green_trips") \

@@ -78,6 +78,7 @@ CASES = {
     "yellow_frequency_codes": (yr.yellow_frequency_codes, yr.YELLOW_FREQUENCY_CODES_SQL),
     "zone_flow_balance": (fr.zone_flow_balance, fr.ZONE_FLOW_BALANCE_SQL),
     "zones_to_geocode": (fr.zones_to_geocode, fr.ZONES_TO_GEOCODE_SQL),
+    "zone_spelling_map": (fr.zone_spelling_map, fr.ZONE_SPELLING_MAP_SQL),
     "trip_column_cardinality": (fr.trip_column_cardinality, fr.TRIP_COLUMN_CARDINALITY_SQL),
     "tip_drivers": (fr.tip_drivers, fr.TIP_DRIVERS_SQL),
     "green_daily_revenue": (fr.green_daily_revenue, fr.GREEN_DAILY_REVENUE_SQL),

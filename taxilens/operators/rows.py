@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,3 +78,17 @@ def gap_free_index(df: DataFrame, order, name: str = "index") -> DataFrame:
     position = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     return tagged.join(F.broadcast(table), "__pid", "inner") \
         .select((F.col("__offset") + position).cast("bigint").alias(name), *ordered.columns)
+
+
+def position_index(df: DataFrame, scan: DataFrame, order: str, name: str = "index") -> DataFrame:
+    """Adds `name` = 0..n-1 in stored order, without sorting or storing any row.
+
+    `order` is the struct of file path and row position that `scan` captured from its files. `df` holds
+    each row of `scan` once, with further columns at will. A row's number is its position in the file
+    plus the rows of all files before it, so only one count per file is put in order.
+    """
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = scan.groupBy(F.col(f"{order}.file").alias("__file")).agg(F.count("*").alias("__n")) \
+        .select("__file", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    return df.join(offsets, df[order]["file"] == F.col("__file")) \
+        .select((F.col("__offset") + df[order]["row"]).alias(name), *[df[c] for c in df.columns])

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from taxilens import config, schemas
 from taxilens.operators import encoding, geo
-from taxilens.operators.rows import gap_free_index
+from taxilens.operators.rows import gap_free_index, position_index
 from taxilens.plans.green_clean import ZONE_COLUMNS, clean_green
 from taxilens.plans.green_ingest import quarantined_green, type_green
 from taxilens.sources.fs import version
 from taxilens.sources.sinks import (
     Scratch, Warehouse, add_build, flatten_for_files, latest_build, materialize_once, write_csv, write_parquet,
 )
-from taxilens.sources.tables import GREEN_TRIPS, INPUT_ORDER, read_green_raw, read_zones, table_path
+from taxilens.sources.tables import GREEN_TRIPS, INPUT_ORDER, read_green_raw, read_zones, table_path, with_input_order
 
 COORDINATE_COLUMNS = {"pu_location": "pu_coordinates", "do_location": "do_coordinates"}
 TRIPS_TABLE = "green_trips_clean"
@@ -64,9 +64,14 @@ def load_indexed(warehouse: Warehouse, df: DataFrame, name: str, order) -> DataF
     """Replaces warehouse table `name` with `df`'s rows, structs flattened,
     and a leading gap-free `index` following `order`. Returns the stored table."""
     order = [order] if isinstance(order, str) else list(order)
-    indexed = gap_free_index(df, order)
-    bookkeeping = [c for c in indexed.columns if c.startswith(schemas.INTERNAL_PREFIX)]
-    return warehouse.replace(flatten_for_files(indexed.drop(*bookkeeping)), name)
+    return warehouse.replace(flatten_for_files(gap_free_index(df, order)), name)
+
+
+def load_trips(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Replaces the warehouse's trips by `trips` with gazetteer coordinates and a leading gap-free
+    `index` in stored order. `trips` is a file scan that carries its input order."""
+    indexed = position_index(enrich(trips, zones), trips, INPUT_ORDER)
+    return warehouse.replace(flatten_for_files(indexed.drop(INPUT_ORDER)), TRIPS_TABLE)
 
 
 def green_extract_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +108,7 @@ def green_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched green trips and the zone lookup loaded into the warehouse,
     each replacing its table and carrying a gap-free 0-based index."""
     warehouse = Warehouse(spark, data_dir)
-    trips = read_green_raw(spark, data_dir, keep_order=True)
-    enriched = enrich(trips, read_zones(spark, data_dir))
-    stored = load_indexed(warehouse, enriched, TRIPS_TABLE, INPUT_ORDER)
+    stored = load_trips(warehouse, read_green_raw(spark, data_dir, keep_order=True), read_zones(spark, data_dir))
     lookup = zone_lookup(read_green_raw(spark, data_dir))
     load_indexed(warehouse, lookup, LOOKUP_TABLE, ["column_name", "imputed_value"])
     return stored
@@ -135,11 +138,9 @@ def green_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine, _ = materialize_once(spark, paths["quarantine"],
                                      lambda: quarantined_green(read_green_raw(spark, data_dir)))
     cleaned, lookup, _ = extract_clean(spark, raw, paths["clean"], paths["lookup"])
-    enriched = enrich(cleaned, read_zones(spark, data_dir))
-    write_csv(enriched, paths["enriched_csv"])
-    order = [schemas.GREEN_PICKUP, schemas.GREEN_DROPOFF, "pu_location", "do_location",
-             "trip_distance", "total_amount"]
-    trips = load_indexed(warehouse, enriched, TRIPS_TABLE, order)
+    zones = read_zones(spark, data_dir)
+    write_csv(enrich(cleaned, zones), paths["enriched_csv"])
+    trips = load_trips(warehouse, with_input_order(cleaned), zones)
     lookup_table = load_indexed(warehouse, lookup, LOOKUP_TABLE, ["column_name", "imputed_value"])
     written = [("cleaned", latest_build(spark, paths["clean"]), cleaned.count()),
                ("quarantine", latest_build(spark, paths["quarantine"]), quarantine.count()),

@@ -14,7 +14,8 @@ from taxilens import schemas
 from taxilens.functions import labels, money, timefns
 from taxilens.operators import dedup, encoding, geo, impute, outliers, profiling, repair
 from taxilens.operators.fitting import Fence
-from taxilens.operators.rows import delete_where, gap_free_index, top_groups, update_where
+from taxilens.operators.rows import delete_where, gap_free_index, position_index, top_groups, update_where
+from taxilens.sources.tables import INPUT_ORDER, with_input_order
 
 TS = "ts timestamp_ntz"
 
@@ -250,6 +251,16 @@ def test_gap_free_index_follows_order(spark):
     assert all(r["index"] == r["v"] for r in rows)
 
 
+def test_position_index_numbers_rows_of_many_files_in_stored_order(spark, tmp_path):
+    for i, n in enumerate((40, 0, 1, 59)):
+        first = (0, 40, 40, 41)[i]
+        spark.range(first, first + n).coalesce(1).write.parquet(f"{tmp_path}/t/part={i}")
+    scan = with_input_order(spark.read.parquet(f"{tmp_path}/t"))
+    rows = position_index(scan.withColumn("twice", F.col("id") * 2), scan, INPUT_ORDER).collect()
+    assert sorted(r["index"] for r in rows) == list(range(100))
+    assert all(r["index"] == r["id"] and r["twice"] == 2 * r["id"] for r in rows)
+
+
 def test_one_hot_and_codes(spark):
     df = spark.createDataFrame([("b", "x"), ("a", None), ("b", "y"), (None, "x")],
                                "c string, z string")

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from helpers import as_multiset, duck
-from taxilens.plans import green_ingest, green_load, yellow_clean
+from taxilens.plans import fare_model, green_ingest, green_load, yellow_clean
 from taxilens.streaming import jobs as streaming
 from taxilens.tasks import fleet_reports as fr
 from taxilens.tasks import green_cleaning as gc
@@ -76,6 +76,7 @@ CASES = {
     "yellow_key_dedup": (yr.yellow_key_dedup, yr.YELLOW_KEY_DEDUP_SQL),
     "yellow_features": (yr.yellow_features, yr.YELLOW_FEATURES_SQL),
     "yellow_frequency_codes": (yr.yellow_frequency_codes, yr.YELLOW_FREQUENCY_CODES_SQL),
+    "yellow_fare_estimate": (fare_model.yellow_fare_estimate, fare_model.YELLOW_FARE_ESTIMATE_SQL),
     "zone_flow_balance": (fr.zone_flow_balance, fr.ZONE_FLOW_BALANCE_SQL),
     "zones_to_geocode": (fr.zones_to_geocode, fr.ZONES_TO_GEOCODE_SQL),
     "zone_spelling_map": (fr.zone_spelling_map, fr.ZONE_SPELLING_MAP_SQL),

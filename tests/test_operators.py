@@ -4,6 +4,7 @@ ties, repeated rows and signs."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 from pathlib import Path
 
 import pytest
@@ -446,3 +447,19 @@ def test_one_hot_names_with_signs_or_other_case(spark, tmp_path):
     write_csv(add_coordinates(out, zones, {"zone": "zone_coordinates"}), f"{tmp_path}/trips")
     back = spark.read.option("header", True).option("escape", '"').csv(f"{tmp_path}/trips")
     assert back.columns == [*out.columns, "zone_latitude", "zone_longitude"] and back.count() == 4
+
+
+@pytest.mark.parametrize("limit", ["1000", "0"])
+def test_rows_without_a_partner_skip_the_first_row_aggregate(spark, limit):
+    """Of 1000 rows with 20 repeats, only the 40 rows with a partner are grouped whole, broadcast or not."""
+    df = spark.range(980).union(spark.range(20)).select((F.col("id") * 1.5).alias("x"), F.col("id").cast("string").alias("k")) \
+        .withColumn("_o", F.monotonically_increasing_id())
+    spark.conf.set("taxilens.broadcast.maxRows", limit)
+    try:
+        kept = dedup.drop_refund_mirrors(df, "_o")
+        assert kept.count() == 980 and kept.distinct().count() == 980
+    finally:
+        spark.conf.unset("taxilens.broadcast.maxRows")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "min_by" in plan and "LeftAnti" in plan
+    assert re.search(r"Aggregate [^\n]*min_by[^\n]*\n(?:[^\n]*Project[^\n]*\n)*[^\n]*Join LeftSemi", plan)

@@ -262,6 +262,17 @@ def test_position_index_numbers_rows_of_many_files_in_stored_order(spark, tmp_pa
     assert all(r["index"] == r["id"] and r["twice"] == 2 * r["id"] for r in rows)
 
 
+def test_position_index_leaves_rows_where_they_are(spark, tmp_path):
+    spark.range(100).repartition(3).write.parquet(f"{tmp_path}/t")
+    scan = with_input_order(spark.read.parquet(f"{tmp_path}/t"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = position_index(scan, scan, INPUT_ORDER)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_one_hot_and_codes(spark):
     df = spark.createDataFrame([("b", "x"), ("a", None), ("b", "y"), (None, "x")],
                                "c string, z string")

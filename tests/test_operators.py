@@ -460,6 +460,14 @@ def test_one_hot_names_with_signs_or_other_case(spark, tmp_path):
     assert back.columns == [*out.columns, "zone_latitude", "zone_longitude"] and back.count() == 4
 
 
+def test_key_duplicates_match_brute_force(spark):
+    rows = [(k, x, f"{k} {x} {i}", i) for i, (k, x) in enumerate(
+        [(None, 0.0), ("a", -0.0), ("a", 0.0), ("a", float("nan")), ("b", 1.0), ("a", float("nan")), (None, -0.0), ("a", None), (None, None), ("a", None)])]
+    df = spark.createDataFrame(rows, "k string, x double, p string, _o long").repartition(4)
+    kept = sorted(int(r["p"].split()[-1]) for r in dedup.drop_key_duplicates(df, ["k", "x"], "_o").collect())
+    assert kept == [0, 1, 3, 4, 7, 8]
+
+
 @pytest.mark.parametrize("limit", ["1000", "0"])
 def test_rows_without_a_partner_skip_the_first_row_aggregate(spark, limit):
     """Of 1000 rows with 20 repeats, only the 40 rows with a partner are grouped whole, broadcast or not."""

@@ -482,3 +482,14 @@ def test_rows_without_a_partner_skip_the_first_row_aggregate(spark, limit):
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "min_by" in plan and "LeftAnti" in plan
     assert re.search(r"Aggregate [^\n]*min_by[^\n]*\n(?:[^\n]*Project[^\n]*\n)*[^\n]*Join LeftSemi", plan)
+
+
+def test_csv_output_is_split_into_files_of_bounded_size(spark, tmp_path):
+    from taxilens.sources.csv_form import CSV_FILE_ROWS
+    from taxilens.sources.sinks import read_csv_output, write_csv
+
+    df = spark.range(2 * CSV_FILE_ROWS + 1).coalesce(1)
+    write_csv(df, f"{tmp_path}/csv")
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    back = read_csv_output(spark, f"{tmp_path}/csv", df.schema)
+    assert back.agg(F.count("id"), F.count_distinct("id")).first() == (df.count(),) * 2

@@ -484,6 +484,34 @@ def test_rows_without_a_partner_skip_the_first_row_aggregate(spark, limit):
     assert re.search(r"Aggregate [^\n]*min_by[^\n]*\n(?:[^\n]*Project[^\n]*\n)*[^\n]*Join LeftSemi", plan)
 
 
+def test_duplicate_removal_broadcasts_a_filter_instead_of_moving_every_row(spark):
+    """However many keys repeat, rows without a partner stay where they are: both joins broadcast."""
+    df = spark.range(3500).select((F.col("id") % 3000 * 1.5).alias("x"), (F.col("id") % 3000).cast("string").alias("k"), F.col("id").alias("_o"))
+    for key, value in (("taxilens.broadcast.maxRows", "100"), ("spark.sql.autoBroadcastJoinThreshold", "-1")):
+        spark.conf.set(key, value)
+    try:
+        kept = dedup.drop_refund_mirrors(df, "_o")
+        assert kept.count() == 3000 and kept.distinct().count() == 3000
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("taxilens.broadcast.maxRows")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_hash_filter_finds_all_its_hashes_and_few_others(spark, monkeypatch):
+    """With 5 hashes a word, as many as 5 million have in a filter of full size."""
+    from taxilens.operators import joins
+
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1 << 10)
+    rows = spark.range(105_000).select("id", F.xxhash64("id").alias("h"))
+    known, found = joins.hash_filter(rows.where("id < 5000"), "h")
+    matched = rows.join(known, found, "left_semi")
+    assert known.count() <= 1 << 10
+    assert matched.where("id < 5000").count() == 5000
+    assert matched.where("id >= 5000").count() < 3000
+
+
 def test_csv_output_is_split_into_files_of_bounded_size(spark, tmp_path):
     from taxilens.sources.csv_form import CSV_FILE_ROWS
     from taxilens.sources.sinks import read_csv_output, write_csv
